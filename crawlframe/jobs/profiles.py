@@ -219,3 +219,9 @@ def derive_profile_identity(spark: SparkSession, tables_dir: str, site: SiteConf
     href = F.get(F.col("h"), 0)["href"]
     kind, slug = U.profile_identity(href, site)
     return items.select(F.col("url").alias("page_url"), "pos", href.alias("href"), kind.alias("type"), slug.alias("slug"))
+
+
+def extract_video_links(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """Every watch link of every current profile video page, in document order with repeats."""
+    pages = S.current_pages(crawled_pages(spark, tables_dir), S.kind_is("profile_videos", site=site))
+    return PR.video_links(pages, site).select(F.col("url").alias("page_url"), "pos", "video_url")

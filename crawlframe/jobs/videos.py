@@ -36,6 +36,22 @@ def current_details(crawled: DataFrame, site: SiteConfig = MEDIA_SITE) -> DataFr
     return det.withColumn("video_key", U.video_key("page_url"))
 
 
+def key_details(crawled: DataFrame, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """Detail records keyed by video: one current detail page per ``video_key``.
+
+    When several exact URLs (for example host spellings) hold current pages
+    of one video, the latest fetch wins (ties: larger ``page_id``).  The choice
+    is made before parsing, so each video is parsed once.
+    """
+    pages = detail_pages(crawled, site).withColumn("video_key", U.video_key("url"))
+    latest = pages.groupBy("video_key").agg(
+        F.max_by(F.struct("url", "page_id", "fetched_at", "html"), F.struct("fetched_at", "page_id")).alias("c")
+    )
+    chosen = latest.select("video_key", "c.url", "c.page_id", "c.fetched_at", "c.html")
+    det = V.video_details(chosen, site, keep=("url", "fetched_at", "page_id", "video_key"))
+    return det
+
+
 def extract_video_cards(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Every card of every current listing or search page; incomplete cards stay."""
     cards = V.video_cards(listing_pages(crawled_pages(spark, tables_dir), site), site)
@@ -205,7 +221,7 @@ def lookup_videos(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA
 
 def load_video_table(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Relational load: one typed row per video from its current detail page."""
-    det = current_details(crawled_pages(spark, tables_dir), site)
+    det = key_details(crawled_pages(spark, tables_dir), site)
     return video_rows(det)
 
 
@@ -232,7 +248,7 @@ def cast_rows(det: DataFrame, site: SiteConfig = MEDIA_SITE) -> DataFrame:
 
 def load_video_cast(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Relational load: one row per cast entry of each video, with slug and display name."""
-    return cast_rows(current_details(crawled_pages(spark, tables_dir), site), site)
+    return cast_rows(key_details(crawled_pages(spark, tables_dir), site), site)
 
 
 def list_rows(det: DataFrame, column: str, name: str) -> DataFrame:
@@ -242,16 +258,16 @@ def list_rows(det: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def load_video_tags(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
-    return list_rows(current_details(crawled_pages(spark, tables_dir), site), "tags", "tag")
+    return list_rows(key_details(crawled_pages(spark, tables_dir), site), "tags", "tag")
 
 
 def load_video_categories(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
-    return list_rows(current_details(crawled_pages(spark, tables_dir), site), "categories", "category")
+    return list_rows(key_details(crawled_pages(spark, tables_dir), site), "categories", "category")
 
 
 def write_video_tables(spark: SparkSession, tables_dir: str, out_dir: str, site: SiteConfig = MEDIA_SITE) -> None:
     """Write the video, cast, tag and category tables from one parse of the detail pages."""
-    det = materialize(current_details(crawled_pages(spark, tables_dir), site))
+    det = materialize(key_details(crawled_pages(spark, tables_dir), site))
     base = out_dir.rstrip("/")
     video_rows(det).write.mode("overwrite").parquet(f"{base}/videos")
     cast_rows(det, site).write.mode("overwrite").parquet(f"{base}/video_cast")

@@ -65,7 +65,7 @@ def profile_card_columns(site: SiteConfig = MEDIA_SITE) -> list[Column]:
 
 
 def profile_cards(pages: DataFrame, site: SiteConfig = MEDIA_SITE, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Directory pages -> one row per card: listing_id, page_num, pos and nine typed fields.
+    """Directory pages -> one row per card: page_url, listing_id, page_num, pos and nine typed fields.
 
     ``pages`` must hold ``url`` and ``html``; ``keep`` names further columns
     to carry through (for example ``page_id`` or ``fetched_at``).
@@ -73,6 +73,7 @@ def profile_cards(pages: DataFrame, site: SiteConfig = MEDIA_SITE, keep: tuple[s
     keep_cols = ("url", *[k for k in keep if k != "url"])
     items = select_elements(pages, profile_card_selection(), keep=keep_cols)
     return items.select(
+        F.col("url").alias("page_url"),
         *[F.col(k) for k in keep_cols if k != "url"],
         U.without_page("url").alias("listing_id"),
         U.page_number("url").alias("page_num"),
