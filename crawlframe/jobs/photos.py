@@ -7,6 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.functions import urls as U
 from crawlframe.operators import paging as P
 from crawlframe.operators import photos as PH
 from crawlframe.site import MEDIA_SITE, SiteConfig
@@ -47,11 +48,11 @@ def list_photos(
     crawled = crawled_pages(spark, tables_dir)
     pages = S.current_pages(crawled, lambda u: plain_album_listing_page(u, site).isNotNull())
     pages = pages.withColumn("page_num", plain_album_listing_page("url", site))
-    run = P.gapless_run(pages.select("url", "page_num").withColumn("_l", F.lit(0)), ["_l"], page)
+    run = P.gapless_run(pages.select("url", "page_num", U.without_page("url").alias("listing_id")), ["listing_id"], page)
     kept = pages.join(run.select("url"), "url", "left_semi")
     albums = PH.album_links(kept, site, keep=("url", "page_num")).select(
-        "page_num", F.col("pos").alias("album_pos"), "album_url"
+        U.without_page("url").alias("listing_id"), "page_num", F.col("pos").alias("album_pos"), "album_url"
     )
-    photos = PH.photos_from_albums(albums, crawled, site).withColumn("_l", F.lit(0))
-    top = P.first_n(photos, ["_l"], ["page_num", "album_pos", "preview_pos"], quantity)
+    photos = PH.photos_from_albums(albums, crawled, site)
+    top = P.first_n(photos, ["listing_id"], ["page_num", "album_pos", "preview_pos"], quantity)
     return top.select("seq", "album_url", "preview_pos", "preview_url", "photo_url")

@@ -150,7 +150,7 @@ def list_video_cards(crawled: DataFrame, quantity: int, page: int, site: SiteCon
     quantity, page = max(quantity, 1), max(page, 1)
     pages = S.current_pages(crawled, lambda u: plain_listing_page(u, site).isNotNull())
     pages = pages.withColumn("page_num", plain_listing_page("url", site))
-    run = P.gapless_run(pages.select("url", "page_num").withColumn("_l", F.lit(0)), ["_l"], page)
+    run = P.gapless_run(pages.select("url", "page_num", U.without_page("url").alias("listing_id")), ["listing_id"], page)
     kept = pages.join(run.select("url"), "url", "left_semi")
     cards = complete(V.video_cards(kept, site), V.VIDEO_CARD_FIELDS)
     return P.first_n(cards, ["listing_id"], ["page_num", "pos"], quantity)
