@@ -150,9 +150,8 @@ def page_status(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_S
 
 def until_end_marker(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Per profile listing, the gapless ok pages from page 1 before the first stop."""
-    pages = S.current_pages(crawled_pages(spark, tables_dir), S.kind_is("profile_videos", site=site))
-    status = PR.page_status(pages, site)
-    run = P.gapless_run(status.where(F.col("page_num").isNotNull()), ["listing_id"], 1, F.col("status") == "ok")
+    parsed = parsed_profile_video_pages(profile_video_pages(crawled_pages(spark, tables_dir), None, site), site)
+    run = P.gapless_run(parsed, ["listing_id"], 1, F.col("status") == "ok")
     return run.select("listing_id", "page_num", "url")
 
 

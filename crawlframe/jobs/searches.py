@@ -20,6 +20,7 @@ from crawlframe.operators import photos as PH
 from crawlframe.operators import profiles as PR
 from crawlframe.operators import videos as V
 from crawlframe.plans import requests as RQ
+from crawlframe.session import materialize
 from crawlframe.site import MEDIA_SITE, SiteConfig
 from crawlframe.sources import pages as S
 from crawlframe.sources.tables import crawled_pages, search_requests
@@ -58,10 +59,13 @@ def run_video_searches(spark: SparkSession, tables_dir: str, site: SiteConfig =
     pages = S.current_pages(crawled, S.kind_is("videos", site=site))
     runs = request_page_runs(reqs, pages.select("url"))
     parsed_pages = pages.join(runs.select("url").distinct(), "url", "left_semi")
-    cards = PR.complete(V.video_cards(parsed_pages, site), V.VIDEO_CARD_FIELDS)
-    per_request = runs.withColumnRenamed("url", "page_url").join(
-        cards.select(F.col("url_page").alias("page_url"), "pos", *V.VIDEO_CARD_FIELDS), "page_url"
+    cards = materialize(
+        PR.complete(V.video_cards(parsed_pages, site), V.VIDEO_CARD_FIELDS).select(
+            F.col("url_page").alias("url"), "pos", "title", F.col("url").alias("card_url"), "rating", "duration", "img_url"
+        )
     )
+    needed = P.pages_until_filled(runs, cards.groupBy("url").agg(F.count("*").alias("n")), ["request_id"])
+    per_request = needed.join(cards, "url").withColumn("url", F.col("card_url"))
     top = P.first_n(per_request, ["request_id"], ["page_num", "pos"], F.col("q"))
     return top.select("request_id", "seq", "page_num", "pos", *V.VIDEO_CARD_FIELDS)
 
@@ -73,8 +77,14 @@ def run_profile_listings(spark: SparkSession, tables_dir: str, site: SiteConfig
     pages = S.current_pages(crawled, S.kind_is("profiles", site=site))
     runs = request_page_runs(reqs, pages.select("url"))
     parsed_pages = pages.join(runs.select("url").distinct(), "url", "left_semi")
-    cards = PR.complete(PR.profile_cards(parsed_pages, site), PR.PROFILE_FIELDS)
-    per_request = runs.withColumnRenamed("url", "page_url").join(cards.select("page_url", "pos", *PR.PROFILE_FIELDS), "page_url")
+    cards = materialize(
+        PR.complete(PR.profile_cards(parsed_pages, site), PR.PROFILE_FIELDS).select(
+            "page_url", "pos", *PR.PROFILE_FIELDS
+        )
+    )
+    counts = cards.groupBy(F.col("page_url").alias("url")).agg(F.count("*").alias("n"))
+    needed = P.pages_until_filled(runs, counts, ["request_id"]).withColumnRenamed("url", "page_url")
+    per_request = needed.join(cards, "page_url")
     top = P.first_n(per_request, ["request_id"], ["page_num", "pos"], F.col("q"))
     return top.select("request_id", "seq", "page_num", "pos", *PR.PROFILE_FIELDS)
 
@@ -87,8 +97,9 @@ def run_album_searches(spark: SparkSession, tables_dir: str, site: SiteConfig =
     runs = request_page_runs(reqs, pages.select("url"))
     parsed_pages = pages.join(runs.select("url").distinct(), "url", "left_semi")
     albums = PH.album_links(parsed_pages, site).select("url", F.col("pos").alias("album_pos"), "album_url")
-    photos = PH.photos_from_albums(albums.select("album_url").distinct(), crawled, site)
-    per_request = runs.join(albums, "url").join(photos, "album_url")
+    photos = materialize(PH.photos_from_albums(albums, crawled, site))
+    counts = photos.groupBy("url").agg(F.count("*").alias("n"))
+    per_request = P.pages_until_filled(runs, counts, ["request_id"]).join(photos, "url")
     top = P.first_n(per_request, ["request_id"], ["page_num", "album_pos", "preview_pos"], F.col("q"))
     return top.select("request_id", "seq", "album_url", "preview_pos", "preview_url", "photo_url")
 

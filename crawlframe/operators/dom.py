@@ -1,8 +1,9 @@
 """Flat HTML document model used inside Spark tasks.
 
-A page is tokenised with the standard library's ``html.parser`` and arranged
-into a tree following the HTML5 tree-construction rules that matter for the
-catalogue pages: void elements, implied end tags for ``li``/``p``/``dd``/``dt``,
+A page is tokenised with one compiled regular expression (comments, doctype,
+start and end tags with quoted or bare attributes, raw-text and RCDATA
+elements, character data) and arranged into a tree following the HTML5
+tree-construction rules that matter for the catalogue pages: void elements, implied end tags for ``li``/``p``/``dd``/``dt``,
 one ``head`` and one ``body``, head-only elements kept in ``head``, and end
 tags that are ignored when they would cross a special element.
 
@@ -13,9 +14,10 @@ Elements are stored in document (pre-)order.  Element ``i`` owns the subtree
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # HTML5 void elements: they never hold children.
 VOID = frozenset(
@@ -51,13 +53,38 @@ SPECIAL = frozenset(
 SCOPE_BOUNDARY = frozenset("applet caption html table td th marquee object template".split())
 IMPLIED_END = frozenset("dd dt li optgroup option p rb rp rt rtc".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose content is text up to their own end tag: raw (no entities) and RCDATA.
+RAW_TEXT = frozenset("script style xmp iframe noembed noframes".split())
+RCDATA = frozenset("title textarea".split())
+
+TOKEN = re.compile(
+    r"""<!--(?P<comment>.*?)(?:-->|\Z)"""
+    r"""|<(?P<raw>script|style|xmp|iframe|noembed|noframes|title|textarea)(?=[\s/>])"""
+    r"""(?P<rattrs>(?:[^>"']|"[^"]*"|'[^']*')*)>(?P<rbody>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)"""
+    r"""|<(?P<end>/)?(?P<tag>[A-Za-z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>"""
+    r"""|<[!?/][^>]*>"""
+    r"""|(?P<text>[^<]+|<)""",
+    re.S | re.I,
+)
+ATTR = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+
+
+def _attrs(raw: str) -> dict[str, str]:
+    out: dict[str, str] = {}
+    if not raw or raw.isspace():
+        return out
+    for name, dq, sq, bare in ATTR.findall(raw):
+        name = name.lower()
+        if name not in out:
+            value = dq or sq or bare
+            out[name] = unescape(value) if "&" in value else value
+    return out
 
 
-class Document(HTMLParser):
+class Document:
     """Parse one HTML text into flat, pre-ordered element arrays."""
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.tags: list[str] = []
         self.attrs: list[dict[str, str]] = []
         self.end: list[int] = []
@@ -69,11 +96,35 @@ class Document(HTMLParser):
         self.body = -1
         self.mode = "initial"
         self._by_tag: dict[str, list[int]] | None = None
-        self.feed(html)
-        self.close()
+        self._feed(html)
         while self.stack:
             self._pop()
 
+    def _feed(self, html: str) -> None:
+        n = len(html)
+        data = self.handle_data
+        for m in TOKEN.finditer(html):
+            _comment, raw, rattrs, rbody, end, tag, attrs, text = m.groups()
+            if text is not None:
+                if text == "<":
+                    pos = m.end()
+                    if pos < n and (html[pos].isalpha() or html[pos] in "/!?") and html.find(">", pos) < 0:
+                        # End of file inside a tag: the unfinished tag is dropped.
+                        return
+                data(unescape(text) if "&" in text else text)
+            elif tag is not None:
+                tag = tag.lower()
+                if end:
+                    self.handle_endtag(tag)
+                else:
+                    self.handle_starttag(tag, _attrs(attrs))
+            elif raw is not None:
+                raw = raw.lower()
+                self.handle_starttag(raw, _attrs(rattrs))
+                if rbody:
+                    data(unescape(rbody) if raw in RCDATA and "&" in rbody else rbody)
+                self.handle_endtag(raw)
+
     # ----------------------------------------------------------------- tree
     def _open(self, tag: str, attrs: dict[str, str]) -> int:
         i = len(self.tags)
@@ -133,10 +184,7 @@ class Document(HTMLParser):
             self.mode = "in_head"
 
     # ------------------------------------------------------------ callbacks
-    def handle_starttag(self, tag, attrs):
-        a: dict[str, str] = {}
-        for k, v in attrs:
-            a.setdefault(k, "" if v is None else v)
+    def handle_starttag(self, tag: str, a: dict[str, str]) -> None:
         if tag == "html":
             if self.mode == "initial":
                 self._open("html", a)
@@ -199,10 +247,6 @@ class Document(HTMLParser):
             self._pop()
         self._open(tag, a)
 
-    def handle_startendtag(self, tag, attrs):
-        # HTML5 ignores the self-closing flag on non-void elements.
-        self.handle_starttag(tag, attrs)
-
     def handle_endtag(self, tag):
         if self.mode == "initial":
             return

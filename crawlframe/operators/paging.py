@@ -64,3 +64,21 @@ def first_n(df: DataFrame, keys: list[str], order: list[Column | str], n: Column
     """
     limit = F.lit(n) if isinstance(n, int) else n
     return number_rows(df, keys, order, name).where(F.col(name) <= limit)
+
+
+def pages_until_filled(
+    runs: DataFrame, counts: DataFrame, keys: list[str], quantity: str = "q", page_col: str = "page_num", url_col: str = "url"
+) -> DataFrame:
+    """Only the pages of each key's run needed to reach its ``quantity`` of items.
+
+    ``runs`` has one row per (key, page) with ``url`` and ``quantity``;
+    ``counts`` gives the number of items on each page URL (``url, n``).  A
+    page is kept while the items on the key's earlier pages number fewer
+    than ``quantity``.  The running count is a window over page rows, so the
+    per-item numbering that follows sees at most ``quantity`` plus one page
+    of items per key, however long the listing.
+    """
+    w = Window.partitionBy(*keys).orderBy(page_col).rowsBetween(Window.unboundedPreceding, -1)
+    with_n = runs.join(counts, url_col, "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
+    before = F.coalesce(F.sum("n").over(w), F.lit(0))
+    return with_n.withColumn("_before", before).where(F.col("_before") < F.col(quantity)).drop("_before", "n")

@@ -97,6 +97,25 @@ def current_urls(crawled: DataFrame) -> DataFrame:
     return crawled.where(is_success()).select("url").distinct()
 
 
+class KindFilter:
+    """URL predicate that also names the page kinds it can match.
+
+    Without ``test`` it accepts URLs whose kind is one of ``kinds``; with
+    ``test`` it accepts URLs passing that narrower test, all of which are of
+    one of ``kinds``.  The kinds let a kind-partitioned store prune.
+    """
+
+    def __init__(self, kinds: tuple[str, ...], site: SiteConfig = MEDIA_SITE, test: Callable[[Column], Column] | None = None):
+        self.kinds = kinds
+        self.site = site
+        self.test = test
+
+    def __call__(self, url: Column) -> Column:
+        if self.test is not None:
+            return self.test(url)
+        return U.page_kind(url, self.site).isin(*self.kinds)
+
+
 def current_pages(
     crawled: DataFrame,
     where: Column | Callable[[Column], Column] | None = None,
@@ -112,6 +131,9 @@ def current_pages(
     cond = is_success()
     if where is not None:
         cond = cond & (where(F.col("url")) if callable(where) else where)
+    if isinstance(where, KindFilter) and "page_kind" in crawled.columns:
+        # A store partitioned by page kind reads only the wanted partitions.
+        cond = cond & F.col("page_kind").isin(*where.kinds)
     cols = ["page_id", "fetched_at", "html", *extra]
     return (
         crawled.where(cond)
@@ -121,14 +143,46 @@ def current_pages(
     )
 
 
-def kind_is(*kinds: str, site: SiteConfig = MEDIA_SITE) -> Callable[[Column], Column]:
+def kind_is(*kinds: str, site: SiteConfig = MEDIA_SITE) -> KindFilter:
     """URL predicate: the page kind (from the path) is one of ``kinds``."""
-    return lambda url: U.page_kind(url, site).isin(*kinds)
+    return KindFilter(kinds, site)
+
+
+def write_fetch_store(crawled: DataFrame, path: str, files_per_kind: int = 64, site: SiteConfig = MEDIA_SITE) -> None:
+    """Write fetches partitioned by page kind and clustered by URL.
+
+    Jobs given the store (see :func:`read_fetch_store`) read only the
+    partitions of the kinds they parse, so the wide html column of other
+    kinds is never scanned.  Rows are spread over ``files_per_kind`` files
+    per kind by a hash of the URL, so a kind holding most fetches is written
+    by many tasks, and sorted by URL within each file so exact-URL look-ups
+    can skip row groups.
+    """
+    kind = U.page_kind("url", site)
+    spread = F.pmod(F.xxhash64("url"), F.lit(files_per_kind))
+    (
+        crawled.withColumn("page_kind", kind)
+        .repartition(F.col("page_kind"), spread)
+        .sortWithinPartitions("url")
+        .write.mode("overwrite")
+        .partitionBy("page_kind")
+        .parquet(path)
+    )
+
+
+def read_fetch_store(spark: SparkSession, path: str) -> DataFrame:
+    """Fetches written by :func:`write_fetch_store`, with the ``page_kind`` partition column."""
+    from crawlframe.sources.tables import CRAWLED_PAGES
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType([*CRAWLED_PAGES.fields, T.StructField("page_kind", T.StringType())])
+    return spark.read.schema(schema).parquet(path)
 
 
-def is_directory_url(site: SiteConfig = MEDIA_SITE) -> Callable[[Column], Column]:
+def is_directory_url(site: SiteConfig = MEDIA_SITE) -> KindFilter:
     """URL predicate: exactly ``<base>/people?page=N``."""
-    return lambda url: U.directory_page_number(url, site).isNotNull()
+    return KindFilter(("profiles",), site, lambda url: U.directory_page_number(url, site).isNotNull())
 
 
 def attach_pages(planned: DataFrame, crawled: DataFrame, url_col: str = "url") -> DataFrame:

@@ -98,3 +98,20 @@ def test_scope_item_and_require():
 def test_truncated_page_still_parses():
     doc = Document('<div class="section"><ul><li><a href="/watch.php?key=v1" title="t">')
     assert doc.attrs[doc.by_tag()["a"][0]]["title"] == "t"
+
+
+def test_title_is_text_only_and_decoded():
+    doc = Document("<head><title>A <b>bold</b> &amp; co</title></head>")
+    assert doc.text(doc.by_tag()["title"][0]) == "A <b>bold</b> & co"
+    assert "b" not in doc.by_tag()
+
+
+def test_end_of_file_inside_a_tag_drops_it():
+    doc = Document('<body><p>kept text<a hre')
+    assert doc.text(doc.by_tag()["p"][0]) == "kept text"
+    assert "a" not in doc.by_tag()
+
+
+def test_less_than_in_text_and_bogus_markup():
+    doc = Document("<p>1 < 2 <!DOCTYPE x><?pi?></ >ok</p>")
+    assert doc.text(doc.by_tag()["p"][0]) == "1 < 2 ok"

@@ -25,3 +25,22 @@ def test_filters_and_columns_reach_the_scan(spark):
     text = plan(profiles.extract_profile_cards(spark, SRC))
     assert "PushedFilters: [IsNotNull(http_status), EqualTo(http_status,200), IsNotNull(html)" in text
     assert "content_type" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_kind_partitioned_store_prunes_and_agrees(spark, scratch_dir):
+    from crawlframe.jobs.profiles import directory_cards
+    from crawlframe.jobs.videos import current_details
+    from crawlframe.sources import pages as S
+    from crawlframe.sources.tables import crawled_pages
+    from oracle_compare import diff, spark_rows
+
+    raw = crawled_pages(spark, SRC)
+    store_path = os.path.join(scratch_dir, "store")
+    S.write_fetch_store(raw, store_path, files_per_kind=4)
+    store = S.read_fetch_store(spark, store_path)
+    for build in (directory_cards, current_details):
+        from_store = build(store)
+        assert "PartitionFilters: [isnotnull(page_kind" in plan(from_store)
+        cols = [c for c in from_store.columns if c not in ("cast_c",)]
+        a, b = diff(spark_rows(from_store.select(cols)), spark_rows(build(raw).select(cols)))
+        assert not a and not b
