@@ -14,7 +14,7 @@ from crawlframe.operators import catalogue as C
 from crawlframe.operators import profiles as PR
 from crawlframe.operators import videos as V
 from crawlframe.operators.elements import select_elements
-from crawlframe.session import work_dir
+from crawlframe.session import materialize, work_dir
 from crawlframe.site import MEDIA_SITE, SiteConfig
 from crawlframe.sources import pages as S
 from crawlframe.sources.tables import crawled_pages
@@ -67,7 +67,7 @@ def directory_fetches(crawled: DataFrame, site: SiteConfig = MEDIA_SITE) -> Data
 def merge_profile_fetches(spark: SparkSession, fetches: DataFrame, root: str, site: SiteConfig = MEDIA_SITE) -> int:
     """Merge directory fetches into the profile catalogue at ``root``; every complete card is a sighting."""
     cards = PR.complete(PR.profile_cards(fetches, site, keep=("page_id", "fetched_at")), PR.PROFILE_FIELDS)
-    batch = cards.select(
+    batch = materialize(cards).select(
         F.col("page_id").alias("fetch_id"), "name", "fetched_at", "page_id", (-F.col("pos")).alias("neg_pos"),
         *PROFILE_VALUES,
     )

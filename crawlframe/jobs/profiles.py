@@ -61,7 +61,7 @@ def top_profiles_video_links(
     """The first ``n_profiles`` complete profiles with every watch link of their video pages."""
     crawled = crawled_pages(spark, tables_dir)
     cards = complete_directory_run(crawled, 1, site)
-    top = P.first_n(cards, ["listing_id"], ["page_num", "pos"], n_profiles).select(
+    top = materialize(P.first_n(cards, ["listing_id"], ["page_num", "pos"], n_profiles)).select(
         "name", "type", "rank", "page_num", "pos",
         F.concat(F.lit(site.base_url + "/"), "type", F.lit("/"), "name", F.lit(site.profile_videos_suffix)).alias(
             "videos_listing"
@@ -82,7 +82,9 @@ def profile_video_pages(crawled: DataFrame, wanted: DataFrame | None = None, sit
     pages = S.current_pages(crawled, S.kind_is("profile_videos", site=site))
     pages = pages.withColumn("listing_id", U.without_page("url")).withColumn("page_num", U.page_number("url"))
     if wanted is not None:
-        pages = pages.join(wanted.select("listing_id").distinct(), "listing_id", "left_semi")
+        # Only the exact planned form <listing>?page=M answers a look-up.
+        exact = F.col("url") == F.concat("listing_id", F.lit("?page="), F.col("page_num").cast("string"))
+        pages = pages.where(exact).join(wanted.select("listing_id").distinct(), "listing_id", "left_semi")
     return pages.where(F.col("page_num").isNotNull())
 
 

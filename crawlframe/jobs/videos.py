@@ -170,8 +170,10 @@ def with_details(cards: DataFrame, crawled: DataFrame, card_url: str, site: Site
     Only the detail pages the cards point to are parsed: the wanted URLs
     are semi-joined to the page snapshot before the HTML step.  A card
     without such a page keeps its keys, has NULL details and error
-    ``missing page``.
+    ``missing page``.  ``cards`` is checkpointed first: it feeds both the
+    semi-join and the final join.
     """
+    cards = materialize(cards)
     wanted = cards.select(F.col(card_url).alias("url")).where(F.col("url").isNotNull()).distinct()
     pages = detail_pages(crawled, site).join(wanted, "url", "left_semi")
     det = V.video_details(pages.select("url", "html"), site)
@@ -181,8 +183,21 @@ def with_details(cards: DataFrame, crawled: DataFrame, card_url: str, site: Site
     )
 
 
+def enrich_videos(cards: DataFrame, crawled: DataFrame, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """Replace each card (column ``url``) by the detail record of its video page.
+
+    The card's own rating is dropped and ``url`` becomes the canonical URL of
+    the detail page; ``card_url`` keeps the card's link.
+    """
+    keyed = cards.select(*[c for c in cards.columns if c not in V.VIDEO_CARD_FIELDS or c == "url"]).withColumnRenamed(
+        "url", "card_url"
+    )
+    return with_details(keyed, crawled, "card_url", site)
+
+
 def any_page_details(cards: DataFrame, crawled: DataFrame, card_url: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Like :func:`with_details`, for URLs of any page kind (a look-up may name any URL)."""
+    cards = materialize(cards)
     wanted = cards.select(F.col(card_url).alias("url")).where(F.col("url").isNotNull()).distinct()
     pages = S.current_pages(crawled).join(wanted, "url", "left_semi")
     det = V.video_details(pages.select("url", "html"), site)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions import urls as U
 from crawlframe.operators.dom import Match, css
 from crawlframe.operators.elements import Field, Selection, select_elements
+from crawlframe.session import materialize
 from crawlframe.site import MEDIA_SITE, SiteConfig
 from crawlframe.sources import pages as S
 
@@ -54,14 +55,30 @@ def photos_from_albums(albums: DataFrame, crawled: DataFrame, site: SiteConfig =
     ``albums`` holds ``album_url`` plus any ordering columns.  Returns those
     columns with ``preview_pos, preview_url, photo_url``; previews without a
     current page or a valid image give no row.  Each distinct album and
-    preview page is parsed once, however many links reach it.
+    preview page is parsed once, however many links reach it; the album and
+    preview link tables are checkpointed because each feeds both the
+    semi-join that picks pages to parse and the final join.
     """
+    albums = materialize(albums)
     wanted_albums = albums.select(F.col("album_url").alias("url")).distinct()
     album_pages = S.current_pages(crawled, S.kind_is("album", site=site)).join(wanted_albums, "url", "left_semi")
-    previews = preview_links(album_pages, site).select(
-        F.col("url").alias("album_url"), F.col("pos").alias("preview_pos"), "preview_url"
+    previews = materialize(
+        preview_links(album_pages, site).select(
+            F.col("url").alias("album_url"), F.col("pos").alias("preview_pos"), "preview_url"
+        )
     )
     wanted_previews = previews.select(F.col("preview_url").alias("url")).distinct()
     preview_pages = S.current_pages(crawled, S.kind_is("preview", site=site)).join(wanted_previews, "url", "left_semi")
     images = photo_urls(preview_pages, site).select(F.col("url").alias("preview_url"), "photo_url")
     return albums.join(previews, "album_url").join(images, "preview_url")
+
+
+def album_photos(listing_pages: DataFrame, crawled: DataFrame, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """Album listing pages -> albums -> previews -> image URLs, in listing order.
+
+    ``listing_pages`` holds ``url`` and ``html`` of the listing pages to start
+    from.  Returns ``url`` (the listing page), ``album_pos``, ``album_url``,
+    ``preview_pos``, ``preview_url`` and ``photo_url``.
+    """
+    albums = album_links(listing_pages, site).select("url", F.col("pos").alias("album_pos"), "album_url")
+    return photos_from_albums(albums, crawled, site)
