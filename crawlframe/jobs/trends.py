@@ -35,8 +35,10 @@ def video_view_growth(spark: SparkSession, tables_dir: str, site: SiteConfig = M
     ends = materialize(ends)
     wanted = ends.select(F.col("first_id").alias("page_id")).unionByName(ends.select(F.col("last_id").alias("page_id")))
     pages = fetches.join(wanted.distinct(), "page_id", "left_semi")
-    counts = V.video_details(pages.select("url", "html", "page_id"), site, keep=("url", "page_id")).select(
-        "page_id", "accurate_views", "accurate_likes"
+    counts = materialize(
+        V.video_details(pages.select("url", "html", "page_id"), site, keep=("url", "page_id")).select(
+            "page_id", "accurate_views", "accurate_likes"
+        )
     )
     first = counts.select(
         F.col("page_id").alias("first_id"),
