@@ -64,10 +64,10 @@ def validate_fetches(crawled: DataFrame, site: SiteConfig = MEDIA_SITE) -> DataF
 
 def write_validated(crawled: DataFrame, pages_path: str, quarantine_path: str, site: SiteConfig = MEDIA_SITE) -> None:
     """Write usable fetches to a pages table and the rest, with reasons, to a quarantine folder."""
-    verdict = validate_fetches(crawled, site)
-    good = distinct_fetches(crawled).join(verdict.where("valid").select("page_id"), "page_id", "left_semi")
+    checked = validate_fetches(crawled, site)
+    good = distinct_fetches(crawled).join(checked.where("valid").select("page_id"), "page_id", "left_semi")
     good.write.mode("overwrite").parquet(pages_path)
-    verdict.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
+    checked.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
 
 
 def current_snapshot(crawled: DataFrame) -> DataFrame:
