@@ -46,10 +46,13 @@ def list_photos(
     """First ``quantity`` image URLs reached from the album listing from page ``page`` on."""
     quantity, page = max(quantity, 1), max(page, 1)
     crawled = crawled_pages(spark, tables_dir)
-    pages = S.current_pages(crawled, S.KindFilter(("albums",), site, lambda u: plain_album_listing_page(u, site).isNotNull()))
-    pages = pages.withColumn("page_num", plain_album_listing_page("url", site))
-    run = P.gapless_run(pages.select("url", "page_num", U.without_page("url").alias("listing_id")), ["listing_id"], page)
-    kept = pages.join(run.select("url"), "url", "left_semi")
+    plain = S.KindFilter(("albums",), site, lambda u: plain_album_listing_page(u, site).isNotNull())
+    urls = S.current_urls(crawled, plain).select(
+        "url", plain_album_listing_page("url", site).alias("page_num"), U.without_page("url").alias("listing_id")
+    )
+    run = P.gapless_run(urls, ["listing_id"], page)
+    kept = S.current_pages(crawled, plain).join(run.select("url"), "url", "left_semi")
+    kept = kept.withColumn("page_num", plain_album_listing_page("url", site))
     albums = PH.album_links(kept, site, keep=("url", "page_num")).select(
         U.without_page("url").alias("listing_id"), "page_num", F.col("pos").alias("album_pos"), "album_url"
     )

@@ -39,9 +39,11 @@ def extract_profile_cards(spark: SparkSession, tables_dir: str, site: SiteConfig
 
 def complete_directory_run(crawled: DataFrame, start: int, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Complete cards of the directory pages in the gapless run from ``start``."""
-    pages = directory_pages(crawled, site).withColumn("page_num", U.directory_page_number("url", site))
-    run = P.gapless_run(pages.select("page_num", "url", U.without_page("url").alias("listing_id")), ["listing_id"], start)
-    kept = pages.join(run.select("url"), "url", "left_semi")
+    urls = S.current_urls(crawled, S.is_directory_url(site)).select(
+        "url", U.directory_page_number("url", site).alias("page_num"), U.without_page("url").alias("listing_id")
+    )
+    run = P.gapless_run(urls, ["listing_id"], start)
+    kept = directory_pages(crawled, site).join(run.select("url"), "url", "left_semi")
     return PR.complete(PR.profile_cards(kept, site), PR.PROFILE_FIELDS)
 
 

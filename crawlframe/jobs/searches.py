@@ -57,7 +57,7 @@ def run_video_searches(spark: SparkSession, tables_dir: str, site: SiteConfig =
     crawled = crawled_pages(spark, tables_dir)
     reqs = requests_of_kind(spark, tables_dir, "videos", site)
     pages = S.current_pages(crawled, S.kind_is("videos", site=site))
-    runs = request_page_runs(reqs, pages.select("url"))
+    runs = request_page_runs(reqs, S.current_urls(crawled, S.kind_is("videos", site=site)))
     parsed_pages = pages.join(runs.select("url").distinct(), "url", "left_semi")
     cards = materialize(
         PR.complete(V.video_cards(parsed_pages, site), V.VIDEO_CARD_FIELDS).select(
@@ -75,7 +75,7 @@ def run_profile_listings(spark: SparkSession, tables_dir: str, site: SiteConfig
     crawled = crawled_pages(spark, tables_dir)
     reqs = requests_of_kind(spark, tables_dir, "profiles", site)
     pages = S.current_pages(crawled, S.kind_is("profiles", site=site))
-    runs = request_page_runs(reqs, pages.select("url"))
+    runs = request_page_runs(reqs, S.current_urls(crawled, S.kind_is("profiles", site=site)))
     parsed_pages = pages.join(runs.select("url").distinct(), "url", "left_semi")
     cards = materialize(
         PR.complete(PR.profile_cards(parsed_pages, site), PR.PROFILE_FIELDS).select(
@@ -94,7 +94,7 @@ def run_album_searches(spark: SparkSession, tables_dir: str, site: SiteConfig =
     crawled = crawled_pages(spark, tables_dir)
     reqs = requests_of_kind(spark, tables_dir, "albums", site)
     pages = S.current_pages(crawled, S.kind_is("albums", site=site))
-    runs = request_page_runs(reqs, pages.select("url"))
+    runs = request_page_runs(reqs, S.current_urls(crawled, S.kind_is("albums", site=site)))
     parsed_pages = pages.join(runs.select("url").distinct(), "url", "left_semi")
     albums = PH.album_links(parsed_pages, site).select("url", F.col("pos").alias("album_pos"), "album_url")
     photos = materialize(PH.photos_from_albums(albums, crawled, site))

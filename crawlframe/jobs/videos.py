@@ -148,10 +148,12 @@ def plain_listing_page(url: Column | str, site: SiteConfig = MEDIA_SITE) -> Colu
 
 def list_video_cards(crawled: DataFrame, quantity: int, page: int, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     quantity, page = max(quantity, 1), max(page, 1)
-    pages = S.current_pages(crawled, S.KindFilter(("videos",), site, lambda u: plain_listing_page(u, site).isNotNull()))
-    pages = pages.withColumn("page_num", plain_listing_page("url", site))
-    run = P.gapless_run(pages.select("url", "page_num", U.without_page("url").alias("listing_id")), ["listing_id"], page)
-    kept = pages.join(run.select("url"), "url", "left_semi")
+    plain = S.KindFilter(("videos",), site, lambda u: plain_listing_page(u, site).isNotNull())
+    urls = S.current_urls(crawled, plain).select(
+        "url", plain_listing_page("url", site).alias("page_num"), U.without_page("url").alias("listing_id")
+    )
+    run = P.gapless_run(urls, ["listing_id"], page)
+    kept = S.current_pages(crawled, plain).join(run.select("url"), "url", "left_semi")
     cards = complete(V.video_cards(kept, site), V.VIDEO_CARD_FIELDS)
     return P.first_n(cards, ["listing_id"], ["page_num", "pos"], quantity)
 

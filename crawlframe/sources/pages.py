@@ -92,9 +92,18 @@ def current_snapshot(crawled: DataFrame) -> DataFrame:
     )
 
 
-def current_urls(crawled: DataFrame) -> DataFrame:
-    """The set of URLs that have a current page (narrow, one row per URL)."""
-    return crawled.where(is_success()).select("url").distinct()
+def current_urls(crawled: DataFrame, where: Callable[[Column], Column] | None = None) -> DataFrame:
+    """The set of URLs that have a current page (narrow, one row per URL).
+
+    Pagination logic needs only which pages exist; computing that from this
+    set keeps the wide html column out of those joins.
+    """
+    cond = is_success()
+    if where is not None:
+        cond = cond & where(F.col("url"))
+    if isinstance(where, KindFilter) and "page_kind" in crawled.columns:
+        cond = cond & F.col("page_kind").isin(*where.kinds)
+    return crawled.where(cond).select("url").distinct()
 
 
 class KindFilter:
