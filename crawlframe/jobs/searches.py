@@ -49,7 +49,8 @@ def request_page_runs(reqs: DataFrame, pages: DataFrame) -> DataFrame:
         (F.col("page_num") >= F.col("p")) & (F.col("url") == RQ.page_url("page_num"))
     )
     rows = joined.select("request_id", "p", "q", "page_num", "url")
-    return P.gapless_run(rows, ["request_id"], F.col("p")).select("request_id", "q", "page_num", "url")
+    # Narrow and reused by the page parse and the final numbering: checkpoint once.
+    return materialize(P.gapless_run(rows, ["request_id"], F.col("p")).select("request_id", "q", "page_num", "url"))
 
 
 def run_video_searches(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
