@@ -102,6 +102,7 @@ def select_elements(
     keep: tuple[str, ...] | list[str] = ("page_id", "url"),
     html_col: str = "html",
     pos_col: str = "pos",
+    slice_rows: int = 256,
 ) -> DataFrame:
     """One row per matched item: ``keep`` columns, ``pos`` and one array per field.
 
@@ -125,24 +126,29 @@ def select_elements(
     names = [n for n, _ in selection.fields]
 
     def run(batches):
-        for batch in batches:
-            htmls = batch.column(n_keep).to_pylist()
-            take: list[int] = []
-            pos: list[int] = []
-            cols: dict[str, list] = {n: [] for n in names}
-            for r, html in enumerate(htmls):
-                if html is None:
-                    continue
-                for k, item in enumerate(extract_items(html, selection)):
-                    take.append(r)
-                    pos.append(k)
-                    for n in names:
-                        cols[n].append(item[n])
-            idx = pa.array(take, type=pa.int64())
-            arrays = [batch.column(c).take(idx) for c in range(n_keep)]
-            arrays.append(pa.array(pos, type=pa.int32()))
-            arrays.extend(pa.array(cols[n], type=arrow_types[n]) for n in names)
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + [pos_col] + names)
+        for whole in batches:
+            # Output goes out per slice of pages, bounding the Python worker's memory.
+            for start in range(0, whole.num_rows, slice_rows):
+                yield from parse_slice(whole.slice(start, slice_rows))
+
+    def parse_slice(batch):
+        htmls = batch.column(n_keep).to_pylist()
+        take: list[int] = []
+        pos: list[int] = []
+        cols: dict[str, list] = {n: [] for n in names}
+        for r, html in enumerate(htmls):
+            if html is None:
+                continue
+            for k, item in enumerate(extract_items(html, selection)):
+                take.append(r)
+                pos.append(k)
+                for n in names:
+                    cols[n].append(item[n])
+        idx = pa.array(take, type=pa.int64())
+        arrays = [batch.column(c).take(idx) for c in range(n_keep)]
+        arrays.append(pa.array(pos, type=pa.int32()))
+        arrays.extend(pa.array(cols[n], type=arrow_types[n]) for n in names)
+        yield pa.RecordBatch.from_arrays(arrays, names=keep + [pos_col] + names)
 
     ship_package(pages.sparkSession)
     return src.mapInArrow(run, out_schema)
