@@ -44,3 +44,45 @@ def test_profile_growth_has_one_row_per_profile(spark):
     out = trends.profile_growth(spark, SRC)
     assert out.count() == out.select("name").distinct().count() > 0
     assert out.where(F.col("first_seen") > F.col("last_seen")).count() == 0
+
+
+def test_distinct_sketches_within_five_percent(spark):
+    from crawlframe.jobs import sketches
+    from crawlframe.jobs.videos import cast_rows, key_details, list_rows
+
+    det = key_details(crawled_pages(spark, SRC))
+    cats = list_rows(det, "categories", "category").select("video_key", "category")
+    cast = cast_rows(det).where(F.col("slug").isNotNull()).select("video_key", "slug")
+    tags = list_rows(det, "tags", "tag").select("video_key", "tag")
+    exact_cast = {r[0]: r[1] for r in cats.join(cast, "video_key").groupBy("category").agg(F.countDistinct("slug")).collect()}
+    exact_tags = {r[0]: r[1] for r in cats.join(tags, "video_key").groupBy("category").agg(F.countDistinct("tag")).collect()}
+    got_cast = {r["category"]: r["estimate"] for r in sketches.approx_distinct_cast(spark, SRC).collect()}
+    got_tags = {r["category"]: r["estimate"] for r in sketches.approx_distinct_tags(spark, SRC).collect()}
+    assert set(got_cast) == set(exact_cast)
+    assert all(abs(got_cast[c] - n) <= 0.05 * n for c, n in exact_cast.items())
+    assert set(got_tags) == {r[0] for r in cats.select("category").distinct().collect()}
+    assert all(abs(got_tags[c] - exact_tags.get(c, 0)) <= 0.05 * max(exact_tags.get(c, 0), 1) for c in got_tags)
+
+
+def test_duration_quantile_ranks_and_top_tags(spark):
+    from crawlframe.jobs import sketches
+    from crawlframe.jobs.videos import key_details, list_rows
+
+    det = key_details(crawled_pages(spark, SRC))
+    values = {}
+    for r in det.where("duration_s is not null").select("production", "duration_s").collect():
+        values.setdefault(r[0], []).append(r[1])
+    for r in sketches.approx_duration_quantiles(spark, SRC).collect():
+        xs = sorted(values[r["production"]])
+        n = len(xs)
+        assert r["n"] == n
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            lo, hi = xs.index(v), n - 1 - xs[::-1].index(v)
+            assert lo - 0.01 * n <= q * n <= hi + 1 + 0.01 * n
+    tags = list_rows(det, "tags", "tag").select("video_key", "tag").distinct()
+    n_videos = tags.select("video_key").distinct().count()
+    exact = {r[0]: r[1] for r in tags.groupBy("tag").count().collect()}
+    top = {r["tag"]: r["estimate"] for r in sketches.approx_top_tags(spark, SRC, 20).collect()}
+    assert len(top) <= 20
+    assert all(t in top for t, c in exact.items() if c >= 0.02 * n_videos) or len(top) == 20
+    assert all(abs(top[t] - exact[t]) <= 0.005 * n_videos for t in top)
