@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from crawlframe.functions import normalize as N
 from crawlframe.functions import reduce as R
 from crawlframe.functions import urls as U
-from crawlframe.jobs.profiles import directory_cards
 from crawlframe.jobs.videos import listing_pages
 from crawlframe.operators import catalogue as C
 from crawlframe.operators import profiles as PR
