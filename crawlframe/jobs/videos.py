@@ -112,6 +112,7 @@ def write_detail_errors(spark: SparkSession, tables_dir: str, quarantine_path: s
 
 
 def normalize_durations(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """ISO 8601 durations of the detail pages as the site's colon text and as seconds."""
     det = current_details(crawled_pages(spark, tables_dir), site)
     raw = F.col("ld_duration")
     return det.where(raw.isNotNull()).select(
@@ -120,12 +121,14 @@ def normalize_durations(spark: SparkSession, tables_dir: str, site: SiteConfig =
 
 
 def normalize_dates(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """Upload timestamps of the detail pages as calendar dates, without time-zone shift."""
     det = current_details(crawled_pages(spark, tables_dir), site)
     raw = F.col("ld_upload")
     return det.where(raw.isNotNull()).select("page_url", raw.alias("raw"), N.calendar_date(raw).alias("value"))
 
 
 def normalize_grouped_counts(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """Exact view counts of the detail pages, thousands separators removed, as integers."""
     det = current_details(crawled_pages(spark, tables_dir), site)
     raw = F.col("ld_views")
     return det.where(raw.isNotNull()).select("page_url", raw.alias("raw"), N.grouped_count(raw).alias("value"))
@@ -275,10 +278,12 @@ def list_rows(det: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def load_video_tags(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """Relational load: one row per tag entry of each video, trimmed, repeats kept."""
     return list_rows(key_details(crawled_pages(spark, tables_dir), site), "tags", "tag")
 
 
 def load_video_categories(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """Relational load: one row per category entry of each video, trimmed, repeats kept."""
     return list_rows(key_details(crawled_pages(spark, tables_dir), site), "categories", "category")
 
 
