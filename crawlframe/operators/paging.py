@@ -67,18 +67,38 @@ def first_n(df: DataFrame, keys: list[str], order: list[Column | str], n: Column
 
 
 def pages_until_filled(
-    runs: DataFrame, counts: DataFrame, keys: list[str], quantity: str = "q", page_col: str = "page_num", url_col: str = "url"
+    runs: DataFrame,
+    counts: DataFrame,
+    keys: list[str],
+    quantity: str = "q",
+    page_col: str = "page_num",
+    url_col: str = "url",
+    block: int = 1024,
 ) -> DataFrame:
     """Only the pages of each key's run needed to reach its ``quantity`` of items.
 
     ``runs`` has one row per (key, page) with ``url`` and ``quantity``;
     ``counts`` gives the number of items on each page URL (``url, n``).  A
     page is kept while the items on the key's earlier pages number fewer
-    than ``quantity``.  The running count is a window over page rows, so the
-    per-item numbering that follows sees at most ``quantity`` plus one page
-    of items per key, however long the listing.
+    than ``quantity``, so the per-item numbering that follows sees at most
+    ``quantity`` plus one page of items per key.
+
+    The running count is a two-level prefix sum: page numbers fall into
+    blocks of ``block``; block totals are summed in order per key (one row
+    per block), and pages are summed in order within their block.  No
+    window partition holds more than one block of pages or one row per
+    block, however long a listing is.
     """
-    w = Window.partitionBy(*keys).orderBy(page_col).rowsBetween(Window.unboundedPreceding, -1)
     with_n = runs.join(counts, url_col, "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
-    before = F.coalesce(F.sum("n").over(w), F.lit(0))
-    return with_n.withColumn("_before", before).where(F.col("_before") < F.col(quantity)).drop("_before", "n")
+    with_n = with_n.withColumn("_blk", F.floor(F.col(page_col) / block))
+    totals = with_n.groupBy(*keys, "_blk").agg(F.sum("n").alias("_blk_n"))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_blk", F.coalesce(F.sum("_blk_n").over(earlier_blocks), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(*keys, "_blk").orderBy(page_col).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_off") + F.coalesce(F.sum("n").over(within), F.lit(0))
+    return (
+        with_n.join(offsets, [*keys, "_blk"])
+        .withColumn("_before", before)
+        .where(F.col("_before") < F.col(quantity))
+        .drop("_before", "n", "_blk", "_off")
+    )
