@@ -67,7 +67,7 @@ def run_video_searches(spark: SparkSession, tables_dir: str, site: SiteConfig =
     )
     needed = P.pages_until_filled(runs, cards.groupBy("url").agg(F.count("*").alias("n")), ["request_id"])
     per_request = needed.join(cards, "url").withColumn("url", F.col("card_url"))
-    top = P.first_n(per_request, ["request_id"], ["page_num", "pos"], F.col("q"))
+    top = P.number_across_pages(per_request, ["request_id"], ["pos"])
     return top.select("request_id", "seq", "page_num", "pos", *V.VIDEO_CARD_FIELDS)
 
 
@@ -86,7 +86,7 @@ def run_profile_listings(spark: SparkSession, tables_dir: str, site: SiteConfig
     counts = cards.groupBy(F.col("page_url").alias("url")).agg(F.count("*").alias("n"))
     needed = P.pages_until_filled(runs, counts, ["request_id"]).withColumnRenamed("url", "page_url")
     per_request = needed.join(cards, "page_url")
-    top = P.first_n(per_request, ["request_id"], ["page_num", "pos"], F.col("q"))
+    top = P.number_across_pages(per_request, ["request_id"], ["pos"])
     return top.select("request_id", "seq", "page_num", "pos", *PR.PROFILE_FIELDS)
 
 
@@ -101,7 +101,7 @@ def run_album_searches(spark: SparkSession, tables_dir: str, site: SiteConfig =
     photos = materialize(PH.photos_from_albums(albums, crawled, site))
     counts = photos.groupBy("url").agg(F.count("*").alias("n"))
     per_request = P.pages_until_filled(runs, counts, ["request_id"]).join(photos, "url")
-    top = P.first_n(per_request, ["request_id"], ["page_num", "album_pos", "preview_pos"], F.col("q"))
+    top = P.number_across_pages(per_request, ["request_id"], ["album_pos", "preview_pos"])
     return top.select("request_id", "seq", "album_url", "preview_pos", "preview_url", "photo_url")
 
 

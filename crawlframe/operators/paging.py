@@ -98,7 +98,22 @@ def pages_until_filled(
     before = F.col("_off") + F.coalesce(F.sum("n").over(within), F.lit(0))
     return (
         with_n.join(offsets, [*keys, "_blk"])
-        .withColumn("_before", before)
-        .where(F.col("_before") < F.col(quantity))
-        .drop("_before", "n", "_blk", "_off")
+        .withColumn("items_before", before)
+        .where(F.col("items_before") < F.col(quantity))
+        .drop("n", "_blk", "_off")
     )
+
+
+def number_across_pages(
+    items: DataFrame, keys: list[str], order: list[Column | str], quantity: str = "q", page_col: str = "page_num",
+    name: str = "seq",
+) -> DataFrame:
+    """Number items of the pages kept by :func:`pages_until_filled` and keep the first ``quantity``.
+
+    An item's number is the count of items on its key's earlier pages
+    (``items_before``) plus its rank on its own page by ``order``, so the
+    only window is per (key, page).
+    """
+    w = Window.partitionBy(*keys, page_col).orderBy(*order)
+    numbered = items.withColumn(name, (F.col("items_before") + F.row_number().over(w)).cast("int"))
+    return numbered.where(F.col(name) <= F.col(quantity)).drop("items_before")

@@ -101,3 +101,34 @@ def test_site_without_thousands_suffix_drops_k_counts(spark):
         N.abbreviated_count(F.lit("850K"), site).alias("k"), N.abbreviated_count(F.lit("1.5B"), site).alias("b")
     ).first()
     assert (row["k"], row["b"]) == (None, 1_500_000_000)
+
+
+def test_album_searches_number_photos_across_pages(spark, scratch_dir):
+    from crawlframe.jobs import searches
+    from crawlframe.sources.tables import SEARCH_REQUESTS
+
+    def listing(albums):
+        return page("Albums", "".join(f'<div class="album"><a href="/album/{a}">{a}</a></div>' for a in albums))
+
+    album = page("Album", "".join(f'<a href="/photo/{i}">p</a>' for i in range(2)))
+    photo = page("Photo", '<img src="https://i.cdn.example.com/pics/albums/{i}.jpg">')
+    fetches = [
+        (1, BASE + "/albums/city?search=&page=1", 200, listing([1])),
+        (2, BASE + "/albums/city?search=&page=2", 200, listing([2, 3])),
+        (3, BASE + "/albums/city?search=&page=4", 200, listing([3])),
+        (4, BASE + "/album/1", 200, album), (5, BASE + "/album/2", 200, album), (6, BASE + "/album/3", 200, album),
+    ]
+    fetches += [(10 + i, BASE + f"/photo/{i}", 200, photo.replace("{i}", str(i))) for i in range(2)]
+    write_tables(spark, scratch_dir, fetches)
+    reqs = [(1, "albums", ["city"], None, 1, 5), (2, "Albums", ["city"], None, 2, 100), (3, "albums", ["city"], None, 3, 9),
+            (4, "albums", ["city", "red"], None, 1, 9)]
+    spark.createDataFrame([(*r, T0) for r in reqs], SEARCH_REQUESTS).write.parquet(
+        os.path.join(scratch_dir, "search_requests.parquet")
+    )
+    got = sorted((r["request_id"], r["seq"], r["album_url"], r["preview_pos"])
+                 for r in searches.run_album_searches(spark, scratch_dir).collect())
+    a = [BASE + f"/album/{i}" for i in (1, 2, 3)]
+    assert got == [
+        (1, 1, a[0], 0), (1, 2, a[0], 1), (1, 3, a[1], 0), (1, 4, a[1], 1), (1, 5, a[2], 0),
+        (2, 1, a[1], 0), (2, 2, a[1], 1), (2, 3, a[2], 0), (2, 4, a[2], 1),
+    ]

@@ -48,5 +48,7 @@ def test_pages_until_filled_across_blocks(spark):
     for block in (1, 2, 1024):
         out = P.pages_until_filled(runs, counts, ["k"], block=block)
         got = sorted((r["k"], r["page_num"]) for r in out.collect())
+        before = {(r["k"], r["page_num"]): r["items_before"] for r in out.collect()}
+        assert before == {("r", 1): 0, ("r", 2): 2, ("r", 3): 2, ("r", 4): 4, ("s", 1): 0}
         # r: 2 + 0 + 2 = 4 items before page 4, so page 4 is needed; 7 before page 5, so it is not.
         assert got == [("r", 1), ("r", 2), ("r", 3), ("r", 4), ("s", 1)]
