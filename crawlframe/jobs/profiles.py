@@ -228,3 +228,10 @@ def extract_video_links(spark: SparkSession, tables_dir: str, site: SiteConfig =
     """Every watch link of every current profile video page, in document order with repeats."""
     pages = S.current_pages(crawled_pages(spark, tables_dir), S.kind_is("profile_videos", site=site))
     return PR.video_links(pages, site).select(F.col("url").alias("page_url"), "pos", "video_url")
+
+
+def write_top_profiles_video_links(spark: SparkSession, tables_dir: str, path: str, fmt: str = "parquet") -> None:
+    """Write the top profiles with their video links as a table at ``path``."""
+    from crawlframe.sources.sinks import write_records
+
+    write_records(top_profiles_video_links(spark, tables_dir), path, fmt)

@@ -57,3 +57,14 @@ def test_write_records_formats_round_trip(spark, scratch_dir):
             assert sorted(map(tuple, back.select("page_url", "title", "duration_s").collect())) == expected
     raw = crawled_pages(spark, SRC)
     assert raw.count() > 0
+
+
+def test_top_profiles_video_links_table(spark, scratch_dir):
+    from crawlframe.jobs import profiles
+
+    path = os.path.join(scratch_dir, "top_links")
+    profiles.write_top_profiles_video_links(spark, SRC, path)
+    back = spark.read.parquet(path)
+    assert back.columns == ["name", "type", "rank", "page_num", "pos", "link_page", "link_pos", "video_url"]
+    assert back.count() == profiles.top_profiles_video_links(spark, SRC).count() > 0
+    assert back.select("name").distinct().count() <= 11
