@@ -53,6 +53,7 @@ SPECIAL = frozenset(
 SCOPE_BOUNDARY = frozenset("applet caption html table td th marquee object template".split())
 IMPLIED_END = frozenset("dd dt li optgroup option p rb rp rt rtc".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BUTTON_SCOPE = frozenset(("button",))
 # Elements whose content is text up to their own end tag: raw (no entities) and RCDATA.
 RAW_TEXT = frozenset("script style xmp iframe noembed noframes".split())
 RCDATA = frozenset("title textarea".split())
@@ -95,6 +96,7 @@ class Document:
         self.head = -1
         self.body = -1
         self.mode = "initial"
+        self.open_p = 0
         self._by_tag: dict[str, list[int]] | None = None
         self._feed(html)
         while self.stack:
@@ -127,21 +129,26 @@ class Document:
 
     # ----------------------------------------------------------------- tree
     def _open(self, tag: str, attrs: dict[str, str]) -> int:
-        i = len(self.tags)
-        self.tags.append(tag)
+        tags = self.tags
+        i = len(tags)
+        t = len(self.texts)
+        tags.append(tag)
         self.attrs.append(attrs)
         self.end.append(i)
-        self.text_lo.append(len(self.texts))
-        self.text_hi.append(len(self.texts))
-        if tag in VOID:
-            return i
-        self.stack.append(i)
+        self.text_lo.append(t)
+        self.text_hi.append(t)
+        if tag not in VOID:
+            self.stack.append(i)
+            if tag == "p":
+                self.open_p += 1
         return i
 
     def _pop(self) -> int:
         i = self.stack.pop()
         self.end[i] = len(self.tags) - 1
         self.text_hi[i] = len(self.texts)
+        if self.tags[i] == "p":
+            self.open_p -= 1
         return i
 
     def _pop_until(self, tag: str) -> None:
@@ -163,7 +170,7 @@ class Document:
             self._pop()
 
     def _close_p(self) -> None:
-        if self._in_scope("p", frozenset(("button",))):
+        if self.open_p and self._in_scope("p", BUTTON_SCOPE):
             self._implied_end("p")
             self._pop_until("p")
 
