@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions import normalize as N
 from crawlframe.functions import reduce as R
 from crawlframe.functions import urls as U
-from crawlframe.jobs.videos import listing_pages
+from crawlframe.jobs.videos import key_details, listing_pages
 from crawlframe.operators import catalogue as C
 from crawlframe.operators import profiles as PR
 from crawlframe.operators import videos as V
@@ -134,8 +134,6 @@ def pick_valid(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SI
 
 def collect_ordered(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Per detail page, its tags gathered in document order from a long table."""
-    from crawlframe.jobs.videos import key_details
-
     det = key_details(crawled_pages(spark, tables_dir), site)
     long = det.select("video_key", F.posexplode("tags").alias("pos", "tag"))
     return R.collect_ordered(long, ["video_key"], "pos", "tag")

@@ -11,9 +11,9 @@ from crawlframe.functions import normalize as N
 from crawlframe.functions import urls as U
 from crawlframe.operators import paging as P
 from crawlframe.operators import videos as V
-from crawlframe.operators.dom import css
+from crawlframe.operators.dom import Match, css
 from crawlframe.operators.elements import Field, Selection, select_elements
-from crawlframe.operators.profiles import complete
+from crawlframe.operators.profiles import complete, video_links
 from crawlframe.plans import requests as RQ
 from crawlframe.session import materialize
 from crawlframe.site import MEDIA_SITE, SiteConfig
@@ -68,8 +68,6 @@ def extract_json_ld(spark: SparkSession, tables_dir: str, site: SiteConfig = MED
 
 def extract_head(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Title, canonical and preload URL from the head of every current page."""
-    from crawlframe.operators.dom import Match
-
     head = Match("head", first=True)
     sel = Selection(
         fields=(
@@ -299,8 +297,6 @@ def write_video_tables(spark: SparkSession, tables_dir: str, out_dir: str, site:
 
 def detail_coverage(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Per video URL seen on a card or a profile link: occurrences and whether its page exists."""
-    from crawlframe.operators.profiles import video_links
-
     crawled = crawled_pages(spark, tables_dir)
     cards = V.video_cards(listing_pages(crawled, site), site).select(F.col("url").alias("video_url"))
     pv = S.current_pages(crawled, S.kind_is("profile_videos", site=site))
