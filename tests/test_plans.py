@@ -44,3 +44,17 @@ def test_kind_partitioned_store_prunes_and_agrees(spark, scratch_dir):
         cols = [c for c in from_store.columns if c not in ("cast_c",)]
         a, b = diff(spark_rows(from_store.select(cols)), spark_rows(build(raw).select(cols)))
         assert not a and not b
+
+
+def test_snapshot_reduces_map_side_and_limits_before_shuffle(spark):
+    lines = plan(profiles.extract_profile_cards(spark, SRC)).splitlines()
+    partial = next(i for i, line in enumerate(lines) if "partial_max_by" in line)
+    final = next(i for i, line in enumerate(lines) if "max_by" in line and "partial_max_by" not in line)
+    # Printed root first: final aggregate, then the exchange on url, then the partial aggregate.
+    assert any(final < i < partial and "Exchange hashpartitioning(url" in lines[i] for i in range(len(lines)))
+    text = plan(videos.list_videos(spark, SRC))
+    assert text.count("WindowGroupLimit") >= 2
+    plan_lines = text.splitlines()
+    limits = [i for i, line in enumerate(plan_lines) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(plan_lines) if "Exchange" in line]
+    assert any(limits[0] < e < limits[-1] for e in exchanges)
