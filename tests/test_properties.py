@@ -41,3 +41,27 @@ def test_results_do_not_depend_on_partitioning(spark):
         cols = [c for c in a_df.columns if c != "cast_c"]
         a, b = diff(spark_rows(a_df.select(cols)), spark_rows(b_df.select(cols)))
         assert not a and not b
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.text(max_size=30), st.from_regex(r"[0-9.,KMB%PTHS:/?&=-]{0,12}", fullmatch=True)),
+                min_size=50, max_size=120))
+def test_value_cleaners_never_fail_on_any_text(spark, texts):
+    from pyspark.sql import functions as F
+
+    from crawlframe.functions import normalize as N
+    from crawlframe.functions import urls as U
+    from crawlframe.plans.requests import form_encode
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    t = F.col("t")
+    out = df.select(
+        N.abbreviated_count(N.first_token(t)).alias("a"), N.to_long(N.trim_ws(t)).alias("b"),
+        N.percentage(t).alias("c"), N.duration_text(t).alias("d"), N.duration_seconds(t).alias("e"),
+        N.calendar_date(t).alias("f"), N.grouped_count(t).alias("g"), U.page_kind(t).alias("h"),
+        U.page_number(t).alias("i"), U.without_page(t).alias("j"), U.absolutize(t).alias("k"),
+        *U.profile_identity(t), form_encode(t).alias("m"),
+    ).collect()
+    assert len(out) == len(texts)
+    assert all(r["a"] is None or r["a"] >= 0 for r in out)
+    assert all(r["h"] in U.PAGE_KINDS for r in out)
