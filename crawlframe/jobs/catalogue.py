@@ -99,7 +99,7 @@ def keep_complete(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA
 def card_candidates(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Long table of profile-card candidates: ``page_url, item, field, pos, value``."""
     pages = S.current_pages(crawled_pages(spark, tables_dir), S.is_directory_url(site))
-    items = select_elements(pages, PR.profile_card_selection(), keep=("url",))
+    items = select_elements(pages, PR.profile_card_selection(site), keep=("url",))
     parts = []
     for field, col, part in (("rank", "rank_c", "text"), ("videos", "videos_c", "text"), ("views", "views_c", "text")):
         parts.append(
@@ -142,7 +142,7 @@ def collect_ordered(spark: SparkSession, tables_dir: str, site: SiteConfig = MED
 def flag_any(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Per profile card, whether any verified badge exists, from a long table of badges."""
     pages = S.current_pages(crawled_pages(spark, tables_dir), S.is_directory_url(site))
-    items = select_elements(pages, PR.profile_card_selection(), keep=("url",))
+    items = select_elements(pages, PR.profile_card_selection(site), keep=("url",))
     long = items.select(
         F.col("url").alias("page_url"), F.col("pos").alias("item"),
         F.explode_outer(F.transform("verified_c", lambda x: x["tag"])).alias("badge"),

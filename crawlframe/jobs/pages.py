@@ -89,7 +89,7 @@ def select_elements_job(
     crawled = crawled_pages(spark, tables_dir)
     if selection is None:
         pages = S.current_pages(crawled, S.is_directory_url(site))
-        selection = profile_card_selection()
+        selection = profile_card_selection(site)
     else:
         pages = S.current_pages(crawled)
     return select_elements(pages, selection, keep=("url",))

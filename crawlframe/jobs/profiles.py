@@ -188,7 +188,7 @@ def profile_videos(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDI
 
 def normalize_abbreviated_counts(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Every view-count element of the directory pages with its exact value."""
-    sel = Selection(item=(css("span", "view-count"),), fields=(("t", Field((), ("text",))),))
+    sel = Selection(item=(css("span", site.view_count_class),), fields=(("t", Field((), ("text",))),))
     items = select_elements(directory_pages(crawled_pages(spark, tables_dir), site), sel, keep=("url",))
     raw = F.get(F.col("t"), 0)["text"]
     return items.select(
@@ -199,7 +199,10 @@ def normalize_abbreviated_counts(spark: SparkSession, tables_dir: str, site: Sit
 def normalize_integers(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Every rank and video-count element of the directory pages read as an integer."""
     sel = Selection(
-        fields=(("rank_c", Field((css("span", "rank"),))), ("videos_c", Field((css("span", "video-count"),)))),
+        fields=(
+            ("rank_c", Field((css("span", site.rank_class),))),
+            ("videos_c", Field((css("span", site.video_count_class),))),
+        ),
     )
     items = select_elements(directory_pages(crawled_pages(spark, tables_dir), site), sel, keep=("url",))
     ranks = items.select("url", F.lit("rank").alias("field"), F.posexplode("rank_c").alias("p", "c")).select(

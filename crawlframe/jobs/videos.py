@@ -134,7 +134,7 @@ def normalize_grouped_counts(spark: SparkSession, tables_dir: str, site: SiteCon
 
 def normalize_percentages(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Every rating element of the listing pages read as an integer percentage."""
-    sel = Selection(item=(css("div", "value"),), fields=(("t", Field((), ("text",))),))
+    sel = Selection(item=(css("div", site.rating_class),), fields=(("t", Field((), ("text",))),))
     items = select_elements(listing_pages(crawled_pages(spark, tables_dir), site), sel, keep=("url",))
     raw = F.get(F.col("t"), 0)["text"]
     return items.select(F.col("url").alias("page_url"), "pos", raw.alias("raw"), N.percentage(raw).alias("value"))

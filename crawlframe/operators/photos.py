@@ -21,7 +21,7 @@ from crawlframe.sources import pages as S
 def album_links(pages: DataFrame, site: SiteConfig = MEDIA_SITE, keep: tuple[str, ...] = ("url",)) -> DataFrame:
     """First album link of each ``div.album`` block; blocks without one take no position."""
     sel = Selection(
-        item=(css("div", "album"),),
+        item=(css("div", site.album_block_class),),
         fields=(("a_c", Field((Match("a", has=("href",), contains=(("href", site.album_marker),)),), ("@href",))),),
         require=("a_c",),
     )

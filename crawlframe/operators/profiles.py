@@ -14,25 +14,26 @@ from crawlframe.functions import normalize as N
 from crawlframe.functions import reduce as R
 from crawlframe.functions import urls as U
 from crawlframe.operators.dom import Match, css
-from crawlframe.operators.elements import Field, Selection, select_elements
+from crawlframe.operators.elements import Field, Selection, part_name, select_elements
 from crawlframe.site import MEDIA_SITE, SiteConfig
 
 PROFILE_FIELDS = ("name", "rank", "type", "videos", "views", "verified", "trophy", "url", "photo")
 
 
-def profile_card_selection() -> Selection:
-    """Items: every ``li`` of the first ``div.section#directory``."""
+def profile_card_selection(site: SiteConfig = MEDIA_SITE) -> Selection:
+    """Items: every ``li`` of the first directory container (``div.section#directory``)."""
+    badges = css("span", site.badges_class)
     return Selection(
-        scope=(css("div", "section", id="directory", first=True),),
+        scope=(css("div", site.directory_class, id=site.directory_id, first=True),),
         item=(css("li"),),
         fields=(
-            ("rank_c", Field((css("span", "rank"),))),
+            ("rank_c", Field((css("span", site.rank_class),))),
             ("href_c", Field((Match("a", has=("href",)),), ("@href",))),
-            ("thumb_c", Field((Match("img", has=("src", "data-thumb")),), ("@data-thumb",))),
-            ("videos_c", Field((css("span", "video-count"),))),
-            ("views_c", Field((css("span", "view-count"),))),
-            ("verified_c", Field((css("span", "badges"), css("i", "verified")), ("tag",))),
-            ("trophy_c", Field((css("span", "badges"), css("i", "trophy")), ("tag",))),
+            ("thumb_c", Field((Match("img", has=("src", site.thumb_attr)),), ("@" + site.thumb_attr,))),
+            ("videos_c", Field((css("span", site.video_count_class),))),
+            ("views_c", Field((css("span", site.view_count_class),))),
+            ("verified_c", Field((badges, css("i", site.verified_class)), ("tag",))),
+            ("trophy_c", Field((badges, css("i", site.trophy_class)), ("tag",))),
         ),
     )
 
@@ -46,9 +47,8 @@ def profile_card_columns(site: SiteConfig = MEDIA_SITE) -> list[Column]:
     href = R.first_valid(F.col("href_c"), lambda x: U.is_profile(x["href"], site))["href"]
     kind, slug = U.profile_identity(href, site)
     ranks = F.transform(F.col("rank_c"), lambda x: N.to_long(N.trim_ws(x["text"])))
-    thumb = R.first_valid(
-        F.col("thumb_c"), lambda x: U.is_profile_photo(x["data_thumb"], site)
-    )["data_thumb"]
+    part = part_name("@" + site.thumb_attr)
+    thumb = R.first_valid(F.col("thumb_c"), lambda x: U.is_profile_photo(x[part], site))[part]
     videos = F.transform(F.col("videos_c"), lambda x: N.to_long(N.first_token(x["text"])))
     views = F.transform(F.col("views_c"), lambda x: N.abbreviated_count(N.first_token(x["text"]), site))
     return [
@@ -71,7 +71,7 @@ def profile_cards(pages: DataFrame, site: SiteConfig = MEDIA_SITE, keep: tuple[s
     to carry through (for example ``page_id`` or ``fetched_at``).
     """
     keep_cols = ("url", *[k for k in keep if k != "url"])
-    items = select_elements(pages, profile_card_selection(), keep=keep_cols)
+    items = select_elements(pages, profile_card_selection(site), keep=keep_cols)
     return items.select(
         F.col("url").alias("page_url"),
         *[F.col(k) for k in keep_cols if k != "url"],

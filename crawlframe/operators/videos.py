@@ -15,7 +15,7 @@ from crawlframe.functions import normalize as N
 from crawlframe.functions import reduce as R
 from crawlframe.functions import urls as U
 from crawlframe.operators.dom import Match, css
-from crawlframe.operators.elements import Field, Selection, select_elements
+from crawlframe.operators.elements import Field, Selection, part_name, select_elements
 from crawlframe.site import MEDIA_SITE, SiteConfig
 
 VIDEO_CARD_FIELDS = ("title", "url", "rating", "duration", "img_url")
@@ -36,23 +36,24 @@ JSON_LD = T.StructType(
 DETAIL_PARTS = ("json_ld", "title", "canonical", "player", "production", "categories", "tags")
 
 
-def video_card_selection() -> Selection:
+def video_card_selection(site: SiteConfig = MEDIA_SITE) -> Selection:
     """Items: ``li`` whose class contains ``video card`` inside the first ``div.section``."""
     return Selection(
-        scope=(css("div", "section", first=True),),
-        item=(Match("li", contains=(("class", "video card"),)),),
+        scope=(css("div", site.listing_class, first=True),),
+        item=(Match("li", contains=(("class", site.video_card_phrase),)),),
         fields=(
             ("anchor_c", Field((Match("a", has=("href", "title")),), ("@href", "@title"))),
-            ("thumb_c", Field((Match("img", has=("src", "data-thumb")),), ("@data-thumb",))),
-            ("duration_c", Field((css("var", "duration", first=True),))),
-            ("rating_c", Field((css("div", "value"),))),
+            ("thumb_c", Field((Match("img", has=("src", site.thumb_attr)),), ("@" + site.thumb_attr,))),
+            ("duration_c", Field((css("var", site.duration_class, first=True),))),
+            ("rating_c", Field((css("div", site.rating_class),))),
         ),
     )
 
 
 def video_card_columns(site: SiteConfig = MEDIA_SITE) -> list[Column]:
     anchor = R.first_valid(F.col("anchor_c"), lambda a: U.is_video(a["href"], site))
-    thumb = R.first_valid(F.col("thumb_c"), lambda x: U.is_video_photo(x["data_thumb"], site))["data_thumb"]
+    part = part_name("@" + site.thumb_attr)
+    thumb = R.first_valid(F.col("thumb_c"), lambda x: U.is_video_photo(x[part], site))[part]
     ratings = F.transform(F.col("rating_c"), lambda x: N.percentage(x["text"]))
     return [
         anchor["title"].alias("title"),
@@ -66,7 +67,7 @@ def video_card_columns(site: SiteConfig = MEDIA_SITE) -> list[Column]:
 def video_cards(pages: DataFrame, site: SiteConfig = MEDIA_SITE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Listing pages -> one row per card: url_page, listing_id, page_num, pos and five fields."""
     keep_cols = ("url", *[k for k in keep if k != "url"])
-    items = select_elements(pages, video_card_selection(), keep=keep_cols)
+    items = select_elements(pages, video_card_selection(site), keep=keep_cols)
     return items.select(
         F.col("url").alias("url_page"),
         *[F.col(k) for k in keep_cols if k != "url"],
@@ -77,37 +78,38 @@ def video_cards(pages: DataFrame, site: SiteConfig = MEDIA_SITE, keep: tuple[str
     )
 
 
-def _player(*steps: Match) -> tuple[Match, ...]:
-    return (css("div", "player", first=True), *steps)
-
-
-def detail_selection() -> Selection:
+def detail_selection(site: SiteConfig = MEDIA_SITE) -> Selection:
     """One item per page: the candidates of every part of a detail record."""
     head = Match("head", first=True)
+    player = css("div", site.player_class, first=True)
+    production = css("div", site.production_class, first=True)
+    categories = css("div", site.categories_class, first=True)
+    tags = css("div", site.tags_class, first=True)
+    item = css("a", site.item_class)
     return Selection(
         fields=(
-            ("ld_c", Field((Match("script", equals=(("type", "application/ld+json"),), first=True),))),
+            ("ld_c", Field((Match("script", equals=(("type", site.json_ld_type),), first=True),))),
             ("title_c", Field((head, Match("title", first=True)))),
             ("canonical_c", Field((head, Match("link", tokens=(("rel", "canonical"),), first=True)), ("@href",))),
             ("preload_c", Field((head, Match("link", tokens=(("rel", "preload"),), first=True)), ("@href",))),
-            ("player_c", Field(_player(), ("tag",))),
-            ("count_c", Field(_player(css("span", "count", first=True)))),
-            ("age_c", Field(_player(css("span", "age", first=True)))),
-            ("likes_c", Field(_player(css("span", "likes", first=True)), ("text", "@data-count"))),
-            ("production_box_c", Field((css("div", "production", first=True),), ("tag",))),
-            ("production_c", Field((css("div", "production", first=True), css("a", "item", first=True)))),
-            ("cast_c", Field(_player(css("a", "cast")), ("text", "@href"))),
-            ("categories_box_c", Field((css("div", "categories", first=True),), ("tag",))),
-            ("categories_c", Field((css("div", "categories", first=True), css("a", "item")))),
-            ("tags_box_c", Field((css("div", "tags", first=True),), ("tag",))),
-            ("tags_c", Field((css("div", "tags", first=True), css("a", "item")))),
+            ("player_c", Field((player,), ("tag",))),
+            ("count_c", Field((player, css("span", site.count_class, first=True)))),
+            ("age_c", Field((player, css("span", site.age_class, first=True)))),
+            ("likes_c", Field((player, css("span", site.likes_class, first=True)), ("text", "@" + site.likes_count_attr))),
+            ("production_box_c", Field((production,), ("tag",))),
+            ("production_c", Field((production, css("a", site.item_class, first=True)))),
+            ("cast_c", Field((player, css("a", site.cast_class)), ("text", "@href"))),
+            ("categories_box_c", Field((categories,), ("tag",))),
+            ("categories_c", Field((categories, item))),
+            ("tags_box_c", Field((tags,), ("tag",))),
+            ("tags_c", Field((tags, item))),
         )
     )
 
 
-def parse_details(pages: DataFrame, keep: tuple[str, ...] = ("url",)) -> DataFrame:
+def parse_details(pages: DataFrame, keep: tuple[str, ...] = ("url",), site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Detail pages -> one row per page with the raw candidates of every part."""
-    return select_elements(pages, detail_selection(), keep=keep).drop("pos")
+    return select_elements(pages, detail_selection(site), keep=keep).drop("pos")
 
 
 def json_ld_columns() -> list[Column]:
@@ -148,7 +150,7 @@ def detail_columns(site: SiteConfig = MEDIA_SITE) -> list[Column]:
         F.get(F.col("age_c"), 0)["text"].alias("loaded"),
         N.calendar_date(F.col("ld_upload")).alias("upload_date"),
         likes["text"].alias("likes"),
-        N.to_long(likes["data_count"]).alias("accurate_likes"),
+        N.to_long(likes[part_name("@" + site.likes_count_attr)]).alias("accurate_likes"),
         F.lit(None).cast("string").alias("favorite"),
         F.col("author"),
         F.transform("cast_c", lambda c: N.trim_ws(c["text"])).alias("cast_names"),
@@ -177,7 +179,7 @@ def video_details(pages: DataFrame, site: SiteConfig = MEDIA_SITE, keep: tuple[s
     ``missing`` (the absent parts), ``cast_c`` (cast anchors with hrefs) and
     the ``keep`` columns.
     """
-    raw = parse_details(pages, keep=keep)
+    raw = parse_details(pages, keep=keep, site=site)
     with_ld = raw.select("*", *json_ld_columns())
     extra = [k for k in keep if k != "url"]
     return with_ld.select(

@@ -66,6 +66,32 @@ class SiteConfig:
         ("long", "lg"),
         ("new", "cm"),
     )
+    # Page layout: the classes, ids and attributes the extractors select on.
+    directory_class: str = "section"
+    directory_id: str = "directory"
+    rank_class: str = "rank"
+    video_count_class: str = "video-count"
+    view_count_class: str = "view-count"
+    badges_class: str = "badges"
+    verified_class: str = "verified"
+    trophy_class: str = "trophy"
+    thumb_attr: str = "data-thumb"
+    listing_class: str = "section"
+    video_card_phrase: str = "video card"
+    duration_class: str = "duration"
+    rating_class: str = "value"
+    player_class: str = "player"
+    count_class: str = "count"
+    age_class: str = "age"
+    likes_class: str = "likes"
+    likes_count_attr: str = "data-count"
+    production_class: str = "production"
+    item_class: str = "item"
+    cast_class: str = "cast"
+    categories_class: str = "categories"
+    tags_class: str = "tags"
+    album_block_class: str = "album"
+    json_ld_type: str = "application/ld+json"
 
     @property
     def directory_url(self) -> str:

@@ -137,3 +137,19 @@ def test_photo_chain(spark):
     )
     got = sorted((r["album_pos"], r["preview_pos"], r["photo_url"]) for r in chain.collect())
     assert got == [(0, 0, "https://i.cdn.example.com/pics/albums/10.jpg"), (0, 2, "https://i.cdn.example.com/pics/albums/10.jpg")]
+
+
+def test_layout_comes_from_site_config(spark):
+    from crawlframe.site import SiteConfig
+
+    # A made-up site whose directory uses other class names, id and thumbnail attribute.
+    site = SiteConfig(directory_class="grid", directory_id="people", rank_class="pos", video_count_class="n-videos",
+                      view_count_class="n-views", thumb_attr="data-src")
+    html = ('<div class="grid" id="people"><ul><li><span class="pos">4</span><a href="/performer/zed">'
+            '<img src="x" data-src="https://i.cdn.example.com/p/zed.jpg"></a><span class="n-videos">3 Videos</span>'
+            '<span class="n-views">2M views</span></li></ul></div>')
+    pages = page_table(spark, [(1, BASE + "/people?page=1", html)])
+    row = PR.profile_cards(pages, site).first()
+    assert (row["name"], row["rank"], row["videos"], row["views"]) == ("zed", 4, 3, 2_000_000)
+    assert row["photo"] == "https://i.cdn.example.com/p/zed.jpg"
+    assert PR.profile_cards(pages).count() == 0
