@@ -18,6 +18,7 @@ import re
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from html import unescape
+from html.entities import html5 as html5_entities
 
 # HTML5 void elements: they never hold children.
 VOID = frozenset(
@@ -70,6 +71,25 @@ TOKEN = re.compile(
 ATTR = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 
+_ATTR_REF = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)")
+
+
+def _attr_ref(m: re.Match) -> str:
+    ref = m.group(1)
+    if ref.endswith(";") or ref.startswith("#"):
+        return unescape(m.group(0))
+    # HTML5 attribute rule: a reference without ';' is decoded only when it is a
+    # whole legacy name not followed by '=' (letters and digits are in the name).
+    following = m.string[m.end() : m.end() + 1]
+    if ref in html5_entities and following != "=":
+        return html5_entities[ref]
+    return m.group(0)
+
+
+def _unescape_attr(value: str) -> str:
+    return _ATTR_REF.sub(_attr_ref, value)
+
+
 def _attrs(raw: str) -> dict[str, str]:
     out: dict[str, str] = {}
     if not raw or raw.isspace():
@@ -78,7 +98,7 @@ def _attrs(raw: str) -> dict[str, str]:
         name = name.lower()
         if name not in out:
             value = dq or sq or bare
-            out[name] = unescape(value) if "&" in value else value
+            out[name] = _unescape_attr(value) if "&" in value else value
     return out
 
 

@@ -115,3 +115,10 @@ def test_end_of_file_inside_a_tag_drops_it():
 def test_less_than_in_text_and_bogus_markup():
     doc = Document("<p>1 < 2 <!DOCTYPE x><?pi?></ >ok</p>")
     assert doc.text(doc.by_tag()["p"][0]) == "1 < 2 ok"
+
+
+def test_attribute_references_follow_the_attribute_rule():
+    doc = Document('<a href="/s?a=1&param=2&copy=3&amp;x&#47;y&copy z&notin;">t &param</a>')
+    a = doc.by_tag()["a"][0]
+    assert doc.attrs[a]["href"] == "/s?a=1&param=2&copy=3&x/y© z∉"
+    assert doc.text(a) == "t ¶m"
