@@ -186,6 +186,31 @@ def read_fetch_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def write_fetch_table(
+    crawled: DataFrame, name: str, path: str, buckets: int = 256, site: SiteConfig = MEDIA_SITE
+) -> None:
+    """Save fetches as a table partitioned by page kind and bucketed by URL.
+
+    Reading it back with :func:`read_fetch_table` gives scans that Spark
+    knows are hash-partitioned by URL, so the per-URL snapshot aggregate runs
+    without any shuffle of the html column; kind filters prune partitions.
+    """
+    (
+        crawled.withColumn("page_kind", U.page_kind("url", site))
+        .write.mode("overwrite")
+        .option("path", path)
+        .partitionBy("page_kind")
+        .bucketBy(buckets, "url")
+        .sortBy("url")
+        .saveAsTable(name)
+    )
+
+
+def read_fetch_table(spark: SparkSession, name: str) -> DataFrame:
+    """The fetch table saved by :func:`write_fetch_table`."""
+    return spark.table(name)
+
+
 def is_directory_url(site: SiteConfig = MEDIA_SITE) -> KindFilter:
     """URL predicate: exactly ``<base>/people?page=N``."""
     return KindFilter(("profiles",), site, lambda url: U.directory_page_number(url, site).isNotNull())

@@ -58,3 +58,22 @@ def test_snapshot_reduces_map_side_and_limits_before_shuffle(spark):
     limits = [i for i, line in enumerate(plan_lines) if "WindowGroupLimit" in line]
     exchanges = [i for i, line in enumerate(plan_lines) if "Exchange" in line]
     assert any(limits[0] < e < limits[-1] for e in exchanges)
+
+
+def test_bucketed_fetch_table_snapshots_without_shuffle(spark, scratch_dir):
+    from crawlframe.jobs.videos import current_details
+    from crawlframe.sources import pages as S
+    from crawlframe.sources.tables import crawled_pages
+    from oracle_compare import diff, spark_rows
+
+    raw = crawled_pages(spark, SRC)
+    S.write_fetch_table(raw, "fetches_bucketed", os.path.join(scratch_dir, "bucketed"), buckets=8)
+    table = S.read_fetch_table(spark, "fetches_bucketed")
+    snapshot = S.current_pages(table, S.kind_is("video_detail"))
+    text = plan(snapshot)
+    assert "Exchange" not in text
+    assert "PartitionFilters: [isnotnull(page_kind" in text
+    a, b = diff(
+        spark_rows(current_details(table).drop("cast_c")), spark_rows(current_details(raw).drop("cast_c"))
+    )
+    assert not a and not b
