@@ -73,3 +73,33 @@ def test_profile_and_video_lookups(spark):
         3: (None, "no video"),
         4: ("/watch.php?key=v4", None),
     }
+
+
+def test_planned_urls_parse_back(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from pyspark.sql import functions as F
+
+    from crawlframe.functions import urls as U
+
+    words = st.lists(st.one_of(st.none(), st.text(min_size=0, max_size=8),
+                               st.sampled_from(["pro", "home", "city", "food", "a&b", "x=y", "?", "page=3"])), max_size=5)
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(st.tuples(st.sampled_from(["videos", "albums", "profiles"]), words,
+                              st.one_of(st.none(), st.integers(-3, 40))), min_size=20, max_size=40))
+    def check(rows):
+        df = requests(spark, [(i, k, kw, None, p, 1) for i, (k, kw, p) in enumerate(rows)])
+        planned = RQ.planned(df).select(
+            "request_id", "p", RQ.page_url("p").alias("url"), U.without_page(RQ.page_url("p")).alias("listing")
+        )
+        bad = planned.where(
+            (U.page_number("url") != F.col("p"))
+            | (U.without_page("url") != F.col("listing"))
+            | (F.concat(F.col("listing"), F.when(F.col("listing").contains("?"), "&").otherwise("?"), F.lit("page="),
+                        F.col("p").cast("string")) != F.col("url"))
+        )
+        assert planned.count() == len(rows)
+        assert bad.count() == 0, bad.limit(3).collect()
+
+    check()
