@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions import urls as U
 from crawlframe.jobs.catalogue import detail_fetches, directory_fetches
+from crawlframe.jobs.videos import key_details, list_rows
 from crawlframe.operators import profiles as PR
 from crawlframe.operators import videos as V
 from crawlframe.session import materialize
@@ -99,3 +100,20 @@ def crawl_freshness(spark: SparkSession, tables_dir: str, site: SiteConfig = MED
         q[1].alias("p90_age_h"),
         F.max("age_h").alias("max_age_h"),
     )
+
+
+def category_trends(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """Per category and upload month: videos uploaded and their approximate median exact views.
+
+    Built from the video table and its category rows (trimmed), each video
+    counted once per distinct category; the median comes from a mergeable
+    quantile summary, so a category holding most videos is no hot spot.
+    """
+    det = key_details(crawled_pages(spark, tables_dir), site).where(F.col("upload_date").isNotNull())
+    cats = list_rows(det.select("video_key", "categories"), "categories", "category")
+    videos = det.select("video_key", F.trunc("upload_date", "month").alias("month"), "accurate_views")
+    joined = cats.select("video_key", "category").distinct().join(videos, "video_key")
+    return joined.groupBy("category", "month").agg(
+        F.count("*").alias("videos"),
+        F.percentile_approx("accurate_views", 0.5, 10000).alias("median_views"),
+    )

@@ -86,3 +86,22 @@ def test_duration_quantile_ranks_and_top_tags(spark):
     assert len(top) <= 20
     assert all(t in top for t, c in exact.items() if c >= 0.02 * n_videos) or len(top) == 20
     assert all(abs(top[t] - exact[t]) <= 0.005 * n_videos for t in top)
+
+
+def test_category_trends_counts(spark):
+    from crawlframe.jobs.videos import key_details, list_rows
+
+    det = key_details(crawled_pages(spark, SRC)).where(F.col("upload_date").isNotNull())
+    rows = list_rows(det.select("video_key", "categories"), "categories", "category").select("video_key", "category").distinct()
+    months = {r["video_key"]: r["upload_date"].replace(day=1) for r in det.select("video_key", "upload_date").collect()}
+    views = {r["video_key"]: r["accurate_views"] for r in det.select("video_key", "accurate_views").collect()}
+    expected = {}
+    for r in rows.collect():
+        expected.setdefault((r["category"], months[r["video_key"]]), []).append(views[r["video_key"]])
+    got = {(r["category"], r["month"]): r for r in trends.category_trends(spark, SRC).collect()}
+    assert set(got) == set(expected)
+    for key, vals in expected.items():
+        assert got[key]["videos"] == len(vals)
+        known = sorted(v for v in vals if v is not None)
+        if known:
+            assert got[key]["median_views"] in known
