@@ -39,7 +39,7 @@ def current_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_current_pages(spark: SparkSession, tables_dir: str, path: str, buckets: int = 64) -> None:
     """Write the snapshot as a table keyed (bucketed and sorted) by URL."""
     snap = S.current_snapshot(crawled_pages(spark, tables_dir))
-    snap.write.mode("overwrite").option("path", path).bucketBy(buckets, "url").sortBy("url").saveAsTable(
+    snap.write.mode("errorifexists").option("path", path).bucketBy(buckets, "url").sortBy("url").saveAsTable(
         "current_pages_snapshot"
     )
 
@@ -75,7 +75,7 @@ def export_fetch_list(spark: SparkSession, tables_dir: str, site: SiteConfig = M
 
 def write_fetch_list(spark: SparkSession, tables_dir: str, path: str, site: SiteConfig = MEDIA_SITE) -> None:
     """Write the fetch list as one folder of text files, one URL per line."""
-    export_fetch_list(spark, tables_dir, site).select("url").write.mode("overwrite").text(path)
+    export_fetch_list(spark, tables_dir, site).select("url").write.mode("errorifexists").text(path)
 
 
 def select_elements_job(

@@ -106,7 +106,7 @@ def detail_errors(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA
 
 
 def write_detail_errors(spark: SparkSession, tables_dir: str, quarantine_path: str, site: SiteConfig = MEDIA_SITE) -> None:
-    detail_errors(spark, tables_dir, site).write.mode("overwrite").parquet(quarantine_path)
+    detail_errors(spark, tables_dir, site).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def normalize_durations(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
@@ -289,10 +289,10 @@ def write_video_tables(spark: SparkSession, tables_dir: str, out_dir: str, site:
     """Write the video, cast, tag and category tables from one parse of the detail pages."""
     det = materialize(key_details(crawled_pages(spark, tables_dir), site))
     base = out_dir.rstrip("/")
-    video_rows(det).write.mode("overwrite").parquet(f"{base}/videos")
-    cast_rows(det, site).write.mode("overwrite").parquet(f"{base}/video_cast")
-    list_rows(det, "tags", "tag").write.mode("overwrite").parquet(f"{base}/video_tags")
-    list_rows(det, "categories", "category").write.mode("overwrite").parquet(f"{base}/video_categories")
+    video_rows(det).write.mode("errorifexists").parquet(f"{base}/videos")
+    cast_rows(det, site).write.mode("errorifexists").parquet(f"{base}/video_cast")
+    list_rows(det, "tags", "tag").write.mode("errorifexists").parquet(f"{base}/video_tags")
+    list_rows(det, "categories", "category").write.mode("errorifexists").parquet(f"{base}/video_categories")
 
 
 def detail_coverage(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 VERSION = re.compile(r"^v=(\d{8})$")
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root`` (those with a _SUCCESS marker)."""
+def _versions(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
+    """Version numbers under ``root``: committed ones (both _SUCCESS markers) or all."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(root)
@@ -29,8 +29,10 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for st in fs.listStatus(p):
         m = VERSION.match(st.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "catalogue/_SUCCESS")) and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(st.getPath(), "seen/_SUCCESS")
+        if m and (
+            not committed
+            or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "catalogue/_SUCCESS"))
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "seen/_SUCCESS"))
         ):
             out.append(int(m.group(1)))
     return sorted(out)
@@ -109,8 +111,12 @@ def merge(
     new_seen = fresh.select("fetch_id").distinct()
     if seen is not None:
         new_seen = seen.unionByName(new_seen)
-    target = f"{root.rstrip('/')}/v={v + 1:08d}"
-    combined.write.mode("overwrite").parquet(f"{target}/catalogue")
-    new_seen.write.mode("overwrite").parquet(f"{target}/seen")
-    return v + 1
+    # A fresh version folder above every existing one, committed or not: a
+    # merge never writes over earlier output, and readers see only committed
+    # versions.
+    nxt = max([v, *_versions(spark, root, committed=False)]) + 1
+    target = f"{root.rstrip('/')}/v={nxt:08d}"
+    combined.write.mode("errorifexists").parquet(f"{target}/catalogue")
+    new_seen.write.mode("errorifexists").parquet(f"{target}/seen")
+    return nxt
 

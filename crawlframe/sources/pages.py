@@ -67,8 +67,8 @@ def write_validated(crawled: DataFrame, pages_path: str, quarantine_path: str, s
     """Write usable fetches to a pages table and the rest, with reasons, to a quarantine folder."""
     checked = validate_fetches(crawled, site)
     good = distinct_fetches(crawled).join(checked.where("valid").select("page_id"), "page_id", "left_semi")
-    good.write.mode("overwrite").parquet(pages_path)
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
+    good.write.mode("errorifexists").parquet(pages_path)
+    checked.where(~F.col("valid")).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def current_snapshot(crawled: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def write_fetch_store(crawled: DataFrame, path: str, files_per_kind: int = 64, s
         crawled.withColumn("page_kind", kind)
         .repartition(F.col("page_kind"), spread)
         .sortWithinPartitions("url")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("page_kind")
         .parquet(path)
     )
@@ -197,7 +197,7 @@ def write_fetch_table(
     """
     (
         crawled.withColumn("page_kind", U.page_kind("url", site))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("path", path)
         .partitionBy("page_kind")
         .bucketBy(buckets, "url")

@@ -21,9 +21,14 @@ def _flatten_for_csv(df: DataFrame) -> DataFrame:
 
 
 def write_records(
-    df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by: list[str] | None = None
+    df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", partition_by: list[str] | None = None
 ) -> None:
-    """Write ``df`` to ``path`` as ``fmt`` (parquet, json, csv or orc)."""
+    """Write ``df`` to ``path`` as ``fmt`` (parquet, json, csv or orc).
+
+    By default an existing target is an error, so nothing the caller did not
+    ask to replace is removed; pass ``mode="append"`` or ``"overwrite"`` to
+    choose otherwise.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
     out = _flatten_for_csv(df) if fmt == "csv" else df
