@@ -85,25 +85,29 @@ def twice_seen(packed: DataFrame) -> DataFrame:
     """``section, bits``: per section the filter of hashes that were seen at least twice, compressed."""
     fields = arrow_schema("section int, bits binary")
 
+    def section_filter(section: int, marked: np.ndarray) -> pa.RecordBatch:
+        bits = zlib.compress(np.packbits(marked).tobytes(), 1)
+        return pa.RecordBatch.from_arrays([pa.array([section], pa.int32()), pa.array([bits], pa.binary())], schema=fields)
+
     def run(batches):
-        once: dict[int, np.ndarray] = {}
-        twice: dict[int, np.ndarray] = {}
+        current, once, twice = None, None, None
         for batch in batches:
             for section, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if section != current:
+                    if current is not None:
+                        yield section_filter(current, twice)
+                    current, once, twice = section, np.zeros(ONCE_BITS, dtype=bool), np.zeros(TWICE_BITS, dtype=bool)
                 hashes, counts = np.unique(np.frombuffer(data, dtype=np.uint64), return_counts=True)
-                seen = once.setdefault(section, np.zeros(ONCE_BITS, dtype=bool))
                 first, second = slots(hashes, ONCE_BITS)
-                again = hashes[(seen[first] & seen[second]) | (counts > 1)]
-                seen[first] = seen[second] = True
-                if len(again):
-                    marked = twice.setdefault(section, np.zeros(TWICE_BITS, dtype=bool))
-                    first, second = slots(again, TWICE_BITS)
-                    marked[first] = marked[second] = True
-        for section, marked in twice.items():
-            bits = zlib.compress(np.packbits(marked).tobytes(), 1)
-            yield pa.RecordBatch.from_arrays([pa.array([section], pa.int32()), pa.array([bits], pa.binary())], schema=fields)
+                again = hashes[(once[first] & once[second]) | (counts > 1)]
+                once[first] = once[second] = True
+                first, second = slots(again, TWICE_BITS)
+                twice[first] = twice[second] = True
+        if current is not None:
+            yield section_filter(current, twice)
 
-    return packed.repartition("section").mapInArrow(run, "section int, bits binary")
+    ordered = packed.repartition("section").sortWithinPartitions("section")
+    return ordered.mapInArrow(run, "section int, bits binary")
 
 
 def suspects(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -160,8 +164,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ship_package(spark)
     known = keyed_text(docs, id_col, text_col).where("id is not null")
     found = materialize(suspects(known, min_chars))
-    repeated = found.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    later = found.join(repeated.where("first_id < last_id"), "digest").where("id > first_id")
+    owners = found.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    # A table of its own, so that the join below can split the rows of a very common line.
+    repeated = materialize(owners.where("first_id < last_id").select("digest", "first_id"))
+    later = found.join(repeated, "digest").where("id > first_id")
     drops = later.groupBy("id").agg(F.collect_set("digest").alias("_drops"))
     kept = docs.drop("n_lines", "n_dropped")
     joined = kept.join(drops.withColumnRenamed("id", "_drop_id"), F.col(id_col) == F.col("_drop_id"), "left").drop("_drop_id")
