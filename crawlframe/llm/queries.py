@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.llm import embeddings, line_dedup, simhash
+from crawlframe.llm import embeddings, line_dedup, simhash, tokens
 from crawlframe.sources.tables import table_path
 
 
@@ -27,3 +27,10 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: lines, lines dropped as repeats of an earlier document, and a digest of the text that stays."""
     kept = line_dedup.drop_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids, their number, and the text decoded from them."""
+    model = tokens.default_model()
+    encoded = tokens.encode_texts(read(spark, tables_dir, "documents"), model)
+    return tokens.decode_tokens(encoded, model).select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", "text")
