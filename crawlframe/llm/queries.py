@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.llm import embeddings, line_dedup, simhash, tokens
+from crawlframe.llm import embeddings, html_text, licenses, line_dedup, simhash, tokens
 from crawlframe.sources.tables import table_path
 
 
@@ -34,3 +34,14 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = tokens.default_model()
     encoded = tokens.encode_texts(read(spark, tables_dir, "documents"), model)
     return tokens.decode_tokens(encoded, model).select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", "text")
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that is, or holds a line that is, a known licence statement."""
+    return licenses.find_licenses(read(spark, tables_dir, "documents"), licenses.known_statements(spark))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page with its main text and the number of its characters."""
+    found = html_text.extract_main_text(read(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
