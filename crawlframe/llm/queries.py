@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.llm import embeddings, html_text, licenses, line_dedup, simhash, tokens
+from crawlframe.llm import embeddings, html_text, language, licenses, line_dedup, quality, simhash, tokens
+from crawlframe.session import materialize
 from crawlframe.sources.tables import table_path
 
 
@@ -45,3 +46,24 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page with its main text and the number of its characters."""
     found = html_text.extract_main_text(read(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training: a fifth of them, by a hash of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from the labelled documents outside the held-out fifth."""
+    docs = read(spark, tables_dir, "documents")
+    model = language.fit_languages(docs.where(~held_out()))
+    return language.identify_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labels outside the held-out fifth."""
+    stats = materialize(quality.document_statistics(read(spark, tables_dir, "documents"))).withColumnRenamed("id", "doc_id")
+    labels = read(spark, tables_dir, "labels").where(~held_out() & F.col("quality").isin(0, 1))
+    model = quality.fit_quality(stats.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+    scored = quality.score_quality(stats.withColumnRenamed("doc_id", "id"), model).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
