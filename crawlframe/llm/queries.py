@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.llm import embeddings, html_text, language, licenses, line_dedup, quality, simhash, tokens
+from crawlframe.llm import benchmark_leaks, embeddings, html_text, language, licenses, line_dedup, quality, simhash, tokens
 from crawlframe.session import materialize
 from crawlframe.sources.tables import table_path
 
@@ -67,3 +67,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit_quality(stats.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
     scored = quality.score_quality(stats.withColumnRenamed("doc_id", "id"), model).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its similarity and place there."""
+    return benchmark_leaks.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
