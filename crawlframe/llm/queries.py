@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.llm import benchmark_leaks, embeddings, html_text, language, licenses, line_dedup, quality, simhash, tokens
+from crawlframe.llm import benchmark_leaks, embeddings, html_text, language, licenses, line_dedup, personal_data, quality, simhash, tokens
 from crawlframe.session import materialize
 from crawlframe.sources.tables import table_path
 
@@ -72,3 +72,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its similarity and place there."""
     return benchmark_leaks.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: counts, a digest of the pattern matches, and all spans."""
+    docs = read(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_entities(docs))
+    counts = [f"n_{kind}" for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(F.encode("base", "UTF-8"), 256).alias("base_sha256"), "spans")
