@@ -39,7 +39,7 @@ def statistics(text: str | None) -> list[float]:
     upper, lower, wide = seen[65:91].sum(), seen[97:123].sum(), seen[128:].sum()
     marks = sum(seen[c] for c in OTHER)
     lengths = np.fromiter(map(len, words), np.int64, n)
-    return [
+    found = [
         float(np.log1p(n)) / 10,
         min(size / n, 30) / 10,
         len(set(words)) / n,
@@ -57,6 +57,7 @@ def statistics(text: str | None) -> list[float]:
         float((lengths == 1).mean()),
         min(int(lengths.max()), 100) / 100,
     ]
+    return [float(x) for x in found]
 
 
 def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
