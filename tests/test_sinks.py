@@ -45,16 +45,11 @@ def test_video_tables_graph_and_quarantine(spark, scratch_dir):
 
 def test_write_records_formats_round_trip(spark, scratch_dir):
     records = videos.extract_video_details(spark, SRC).select("page_url", "title", "duration_s", "tags")
-    expected = sorted(map(tuple, records.select("page_url", "title", "duration_s").collect()))
+    expected = sorted(records.collect(), key=str)
     for fmt in sinks.FORMATS:
         path = os.path.join(scratch_dir, fmt)
         sinks.write_records(records, path, fmt)
-        if fmt == "csv":
-            back = spark.read.option("header", "true").csv(path)
-            assert back.count() == records.count()
-        else:
-            back = sinks.read_records(spark, path, records.schema, fmt)
-            assert sorted(map(tuple, back.select("page_url", "title", "duration_s").collect())) == expected
+        assert sorted(sinks.read_records(spark, path, records.schema, fmt).collect(), key=str) == expected
     raw = crawled_pages(spark, SRC)
     assert raw.count() > 0
 
@@ -68,3 +63,13 @@ def test_top_profiles_video_links_table(spark, scratch_dir):
     assert back.columns == ["name", "type", "rank", "page_num", "pos", "link_page", "link_pos", "video_url"]
     assert back.count() == profiles.top_profiles_video_links(spark, SRC).count() > 0
     assert back.select("name").distinct().count() <= 11
+
+
+def test_csv_keeps_awkward_values(spark, scratch_dir):
+    from crawlframe.sources.sinks import read_records, write_records
+
+    rows = [(1, "  padded  ", ["a", 'b"c']), (2, 'two\nlines, "quoted"', []), (3, "", None), (4, None, ["x"])]
+    df = spark.createDataFrame(rows, "id int, text string, words array<string>")
+    write_records(df, f"{scratch_dir}/csv", "csv")
+    back = read_records(spark, f"{scratch_dir}/csv", df.schema, "csv").orderBy("id").collect()
+    assert [tuple(r) for r in back] == rows
