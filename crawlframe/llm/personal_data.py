@@ -120,7 +120,10 @@ def fit_entities(docs: DataFrame, text_col: str = "text", sample_docs: int = 200
     carry weight where a candidate's own look does not tell.
     """
     rows = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("@|[0-9]{4}"))
-    texts = [r["text"] for r in rows.orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect()]
+    keyed = rows.withColumn("key", F.xxhash64("text"))
+    chosen = keyed.select("key").distinct().orderBy("key").limit(sample_docs)  # texts follow once they are chosen
+    sample = keyed.join(chosen, "key", "left_semi").groupBy("key").agg(F.min("text").alias("text"))
+    texts = sorted(r["text"] for r in sample.collect())
     graphs = [g for g in (candidates(t, base_spans(t)) for t in texts) if g]
     k = NONE + 1
     looks, near, far, truth = [np.zeros((0, len(features(""))))], [np.zeros((0, k))], [np.zeros((0, k))], [np.zeros(0, np.int64)]
