@@ -132,7 +132,8 @@ def similar_vectors(
             F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")
         )
     total, width = stats
-    sample = classes_named.orderBy(F.xxhash64("class_id"), "class_id").limit(sample_rows).select("vector").toArrow()
+    chosen = classes_named.select("class_id").orderBy(F.xxhash64("class_id"), "class_id").limit(sample_rows)
+    sample = classes_named.join(chosen, "class_id", "left_semi").orderBy("class_id").select("vector").toArrow()
     depth = max(0, int(np.ceil(np.log2(min(total / leaf_rows, max(1, sample.num_rows / 16))))))
     forest = spark.sparkContext.broadcast(Forest(padded(sample.column(0).to_pylist(), width), trees, depth, spill, seed))
 
