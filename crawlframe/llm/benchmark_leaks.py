@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,6 @@ class Walks:
         return np.where(sampled > 0, sampled * np.uint64(WALKS * SAMPLES) + number, np.uint64(0)).T
 
 
-
 def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """``edits, start, end`` of the stretch of ``text`` with the least edit distance to ``item``."""
     n = len(text)
@@ -128,8 +128,11 @@ class Items:
     def candidates(self, words: np.ndarray, similarity: float) -> list[tuple[int, int]]:
         """``(item, start)`` of windows that agree with an item's walks; ``words`` ends in a longest window of zeros."""
         triples = in_threes(words)
-        place = np.minimum(np.searchsorted(self.triples, triples), len(self.triples) - 1)
-        shared = np.concatenate([[0], np.cumsum(self.triples[place] == triples)])
+        known = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0))
+        place = np.minimum(np.searchsorted(self.triples, triples[known]), len(self.triples) - 1)
+        hits = np.zeros(len(triples), dtype=np.int64)
+        hits[known] = self.triples[place] == triples[known]
+        shared = np.concatenate([[0], np.cumsum(hits)])
         found = []
         for size, (longest, needed) in self.windows(similarity).items():
             reach = int(longest / similarity)
@@ -202,13 +205,14 @@ def searcher(shared, similarity: float, ddl: str):
     def run(batches):
         items: Items = shared.value
         gap = int(max(len(w) for w in items.words.values()) / similarity) + 2
+        nearby = np.zeros(len(items.numbers) + 1, dtype=bool)  # by word number
         for piece in slices(batches, 1024):
             numbers, owners, firsts = [], piece.column("id").to_pylist(), []
             for text in piece.column("text").to_pylist():
                 firsts.append(len(numbers))
-                numbers += [items.numbers.get(w, 0) for w in words_of(text)]
+                numbers += map(items.numbers.get, words_of(text), repeat(0))
                 numbers += [0] * gap
-            words = np.array(numbers, dtype=np.int64)
+            words, firsts = np.array(numbers, dtype=np.int64), np.array(firsts)
             rows = []
             last, done = None, -1
             for item, start in items.candidates(words, similarity):
@@ -221,7 +225,10 @@ def searcher(shared, similarity: float, ddl: str):
                 high = min([start + len(own) // 2 + int(len(own) / similarity) + 1, *firsts[doc + 1 : doc + 2]])
                 last, done = item, start + len(own) // 2
                 allowed = allowed_edits(len(own), similarity)
-                if np.isin(own, words[low:high]).sum() < len(own) - allowed:
+                nearby[words[low:high]] = True
+                present = np.count_nonzero(nearby[own])
+                nearby[words[low:high]] = False
+                if present < len(own) - allowed:
                     continue  # more of its words are missing than edits are allowed
                 edits, begin, end = best_match(own, words[low:high])
                 if edits <= allowed:
