@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions import urls as U
 from crawlframe.jobs.profiles import directory_cards
 from crawlframe.functions import normalize as N
-from crawlframe.jobs.videos import key_details
+from crawlframe.jobs.videos import enrich_videos, key_details
 from crawlframe.operators import paging as P
 from crawlframe.operators import photos as PH
 from crawlframe.operators import profiles as PR
@@ -71,6 +71,19 @@ def run_video_searches(spark: SparkSession, tables_dir: str, site: SiteConfig =
     return top.select("request_id", "seq", "page_num", "pos", *V.VIDEO_CARD_FIELDS)
 
 
+def run_video_searches_detailed(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """Every video request answered with the detail records of its first ``quantity`` videos.
+
+    A video without a stored detail page keeps its place, with error ``missing page``.
+    """
+    cards = run_video_searches(spark, tables_dir, site).select("request_id", "seq", "url")
+    out = enrich_videos(cards, crawled_pages(spark, tables_dir), site)
+    return out.select(
+        "request_id", "seq", "card_url", "title", "accurate_views", "duration", "duration_s", "upload_date",
+        "accurate_likes", "author", "cast_names", "categories", "tags", "production", "url", "img_url", "error",
+    )
+
+
 def run_profile_listings(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Every profile directory request answered with its first ``quantity`` complete cards."""
     crawled = crawled_pages(spark, tables_dir)

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.functions import normalize as N
 from crawlframe.functions import urls as U
 from crawlframe.jobs.catalogue import detail_fetches, directory_fetches
-from crawlframe.jobs.videos import key_details, list_rows
+from crawlframe.jobs.videos import key_details
 from crawlframe.operators import profiles as PR
 from crawlframe.operators import videos as V
 from crawlframe.session import materialize
@@ -64,15 +65,16 @@ def profile_growth(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDI
     """Per profile: views and video count at its first and latest complete directory sighting."""
     fetches = directory_fetches(crawled_pages(spark, tables_dir), site)
     cards = PR.complete(PR.profile_cards(fetches, site, keep=("page_id", "fetched_at")), PR.PROFILE_FIELDS)
-    order = F.struct("fetched_at", "page_id", (-F.col("pos")).alias("neg_pos"))
+    # Of a name that stands twice on one page, the first card counts at both ends.
+    first, last = F.struct("fetched_at", "page_id", "pos"), F.struct("fetched_at", "page_id", -F.col("pos"))
     return cards.groupBy("name").agg(
         F.count("*").alias("sightings"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
-        F.min_by("views", order).alias("first_views"),
-        F.max_by("views", order).alias("last_views"),
-        F.min_by("videos", order).alias("first_videos"),
-        F.max_by("videos", order).alias("last_videos"),
+        F.min_by("views", first).alias("first_views"),
+        F.max_by("views", last).alias("last_views"),
+        F.min_by("videos", first).alias("first_videos"),
+        F.max_by("videos", last).alias("last_videos"),
     ).select(
         "name", "sightings", "first_seen", "last_seen", "first_views", "last_views",
         (F.col("last_views") - F.col("first_views")).alias("view_growth"),
@@ -110,10 +112,9 @@ def category_trends(spark: SparkSession, tables_dir: str, site: SiteConfig = MED
     quantile summary, so a category holding most videos is no hot spot.
     """
     det = key_details(crawled_pages(spark, tables_dir), site).where(F.col("upload_date").isNotNull())
-    cats = list_rows(det.select("video_key", "categories"), "categories", "category")
-    videos = det.select("video_key", F.trunc("upload_date", "month").alias("month"), "accurate_views")
-    joined = cats.select("video_key", "category").distinct().join(videos, "video_key")
-    return joined.groupBy("category", "month").agg(
+    categories = F.array_distinct(F.transform("categories", N.trim_ws))
+    videos = det.select(F.explode(categories).alias("category"), F.trunc("upload_date", "month").alias("month"), "accurate_views")
+    return videos.groupBy("category", "month").agg(
         F.count("*").alias("videos"),
         F.percentile_approx("accurate_views", 0.5, 10000).alias("median_views"),
     )

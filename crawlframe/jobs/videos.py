@@ -41,10 +41,13 @@ def key_details(crawled: DataFrame, site: SiteConfig = MEDIA_SITE) -> DataFrame:
 
     When several exact URLs (for example host spellings) hold current pages
     of one video, the latest fetch wins (ties: larger ``page_id``).  The choice
-    is made before parsing, so each video is parsed once.
+    is made before parsing, so each video is parsed once, and html is
+    shuffled once: the latest fetch over all URLs of a video is also the
+    latest of its own URL.
     """
-    pages = detail_pages(crawled, site).withColumn("video_key", U.video_key("url"))
-    latest = pages.groupBy("video_key").agg(
+    details = S.kind_is("video_detail", site=site)
+    fetches = S.successful_fetches(crawled, details).withColumn("video_key", U.video_key("url"))
+    latest = fetches.groupBy("video_key").agg(
         F.max_by(F.struct("url", "page_id", "fetched_at", "html"), F.struct("fetched_at", "page_id")).alias("c")
     )
     chosen = latest.select("video_key", "c.url", "c.page_id", "c.fetched_at", "c.html")

@@ -126,6 +126,17 @@ class KindFilter:
         return U.page_kind(url, self.site).isin(*self.kinds)
 
 
+def successful_fetches(crawled: DataFrame, where: Column | Callable[[Column], Column] | None = None) -> DataFrame:
+    """Fetches with status 200 and html, for URLs passing ``where``."""
+    cond = is_success()
+    if where is not None:
+        cond = cond & (where(F.col("url")) if callable(where) else where)
+    if isinstance(where, KindFilter) and "page_kind" in crawled.columns:
+        # A store partitioned by page kind reads only the wanted partitions.
+        cond = cond & F.col("page_kind").isin(*where.kinds)
+    return crawled.where(cond)
+
+
 def current_pages(
     crawled: DataFrame,
     where: Column | Callable[[Column], Column] | None = None,
@@ -138,15 +149,9 @@ def current_pages(
     page kinds a job needs travel.  The winner is picked by a partial
     ``max_by`` aggregate: repeated polls of one URL collapse map-side.
     """
-    cond = is_success()
-    if where is not None:
-        cond = cond & (where(F.col("url")) if callable(where) else where)
-    if isinstance(where, KindFilter) and "page_kind" in crawled.columns:
-        # A store partitioned by page kind reads only the wanted partitions.
-        cond = cond & F.col("page_kind").isin(*where.kinds)
     cols = ["page_id", "fetched_at", "html", *extra]
     return (
-        crawled.where(cond)
+        successful_fetches(crawled, where)
         .groupBy("url")
         .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("cur"))
         .select("url", *[F.col(f"cur.{c}").alias(c) for c in cols])
