@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions import normalize as N
@@ -100,36 +100,28 @@ def card_candidates(spark: SparkSession, tables_dir: str, site: SiteConfig = MED
     """Long table of profile-card candidates: ``page_url, item, field, pos, value``."""
     pages = S.current_pages(crawled_pages(spark, tables_dir), S.is_directory_url(site))
     items = select_elements(pages, PR.profile_card_selection(site), keep=("url",))
-    parts = []
-    for field, col, part in (("rank", "rank_c", "text"), ("videos", "videos_c", "text"), ("views", "views_c", "text")):
-        parts.append(
-            items.select(
-                F.col("url").alias("page_url"), F.col("pos").alias("item"), F.lit(field).alias("field"),
-                F.posexplode(col).alias("pos", "c"),
-            ).select("page_url", "item", "field", "pos", F.col(f"c.{part}").alias("value"))
+
+    def entries(field: str) -> Column:
+        return F.transform(
+            f"{field}_c", lambda c, i: F.struct(F.lit(field).alias("field"), i.alias("pos"), c["text"].alias("value"))
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    every = F.concat(*[entries(field) for field in ("rank", "videos", "views")])
+    return items.select(F.col("url").alias("page_url"), F.col("pos").alias("item"), F.inline(every))
 
 
 def pick_valid(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Per card and field, the first valid candidate (the last one for rank), from the long table."""
+    is_rank = F.col("field") == "rank"
     long = card_candidates(spark, tables_dir, site)
-    rank = R.pick_valid(
-        long.where(F.col("field") == "rank"), ["page_url", "item", "field"], "pos", "value",
-        N.to_long(N.trim_ws("value")).isNotNull(), "last",
-    )
-    videos = R.pick_valid(
-        long.where(F.col("field") == "videos"), ["page_url", "item", "field"], "pos", "value",
-        N.to_long(N.first_token("value")).isNotNull(), "first",
-    )
-    views = R.pick_valid(
-        long.where(F.col("field") == "views"), ["page_url", "item", "field"], "pos", "value",
-        N.abbreviated_count(N.first_token("value"), site).isNotNull(), "first",
+    # The last rank is the first one when read backwards.
+    long = long.withColumn("order", F.when(is_rank, -F.col("pos")).otherwise(F.col("pos")))
+    number = (
+        F.when(is_rank, N.to_long(N.trim_ws("value")))
+        .when(F.col("field") == "videos", N.to_long(N.first_token("value")))
+        .otherwise(N.abbreviated_count(N.first_token("value"), site))
     )
-    return rank.unionByName(videos).unionByName(views)
+    return R.pick_valid(long, ["page_url", "item", "field"], "order", "value", number.isNotNull())
 
 
 def collect_ordered(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions import urls as U
+from crawlframe.jobs.listings import first_items
 from crawlframe.operators import paging as P
 from crawlframe.operators import photos as PH
 from crawlframe.site import MEDIA_SITE, SiteConfig
@@ -46,16 +47,12 @@ def list_photos(
     """First ``quantity`` image URLs reached from the album listing from page ``page`` on."""
     quantity, page = max(quantity, 1), max(page, 1)
     crawled = crawled_pages(spark, tables_dir)
-    plain = S.KindFilter(("albums",), site, lambda u: plain_album_listing_page(u, site).isNotNull())
-    urls = S.current_urls(crawled, plain).select(
-        "url", plain_album_listing_page("url", site).alias("page_num"), U.without_page("url").alias("listing_id")
-    )
-    run = P.gapless_run(urls, ["listing_id"], page)
-    kept = S.current_pages(crawled, plain).join(run.select("url"), "url", "left_semi")
-    kept = kept.withColumn("page_num", plain_album_listing_page("url", site))
-    albums = PH.album_links(kept, site, keep=("url", "page_num")).select(
-        U.without_page("url").alias("listing_id"), "page_num", F.col("pos").alias("album_pos"), "album_url"
-    )
-    photos = PH.photos_from_albums(albums, crawled, site)
+
+    def parse(pages: DataFrame) -> DataFrame:
+        return PH.album_photos(pages, crawled, site).select(
+            "*", U.without_page("url").alias("listing_id"), plain_album_listing_page("url", site).alias("page_num")
+        )
+
+    photos = first_items(crawled, "albums", lambda url: plain_album_listing_page(url, site), parse, page, quantity, site)
     top = P.first_n(photos, ["listing_id"], ["page_num", "album_pos", "preview_pos"], quantity)
     return top.select("seq", "album_url", "preview_pos", "preview_url", "photo_url")

@@ -6,11 +6,14 @@ their declared schemas and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions import normalize as N
 from crawlframe.functions import urls as U
+from crawlframe.jobs.listings import first_items
 from crawlframe.operators import paging as P
 from crawlframe.operators import profiles as PR
 from crawlframe.operators.dom import Match, css
@@ -38,14 +41,18 @@ def extract_profile_cards(spark: SparkSession, tables_dir: str, site: SiteConfig
     return cards.select("listing_id", "page_num", "pos", *PR.PROFILE_FIELDS)
 
 
-def complete_directory_run(crawled: DataFrame, start: int, site: SiteConfig = MEDIA_SITE) -> DataFrame:
-    """Complete cards of the directory pages in the gapless run from ``start``."""
-    urls = S.current_urls(crawled, S.is_directory_url(site)).select(
-        "url", U.directory_page_number("url", site).alias("page_num"), U.without_page("url").alias("listing_id")
+def first_profiles(crawled: DataFrame, quantity: int, start: int, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """The first ``quantity`` complete cards of the directory from page ``start`` on, numbered ``seq``."""
+    cards = first_items(
+        crawled,
+        "profiles",
+        lambda url: U.directory_page_number(url, site),
+        lambda pages: PR.complete(PR.profile_cards(pages, site), PR.PROFILE_FIELDS),
+        start,
+        quantity,
+        site,
     )
-    run = P.gapless_run(urls, ["listing_id"], start)
-    kept = directory_pages(crawled, site).join(run.select("url"), "url", "left_semi")
-    return PR.complete(PR.profile_cards(kept, site), PR.PROFILE_FIELDS)
+    return P.first_n(cards, ["listing_id"], ["page_num", "pos"], quantity)
 
 
 def list_profiles(
@@ -53,8 +60,7 @@ def list_profiles(
 ) -> DataFrame:
     """First ``quantity`` complete cards of the directory from page ``page`` on."""
     quantity, page = max(quantity, 1), max(page, 1)
-    cards = complete_directory_run(crawled_pages(spark, tables_dir), page, site)
-    top = P.first_n(cards, ["listing_id"], ["page_num", "pos"], quantity)
+    top = first_profiles(crawled_pages(spark, tables_dir), quantity, page, site)
     return top.select("seq", "page_num", "pos", *PR.PROFILE_FIELDS)
 
 
@@ -63,8 +69,7 @@ def top_profiles_video_links(
 ) -> DataFrame:
     """The first ``n_profiles`` complete profiles with every watch link of their video pages."""
     crawled = crawled_pages(spark, tables_dir)
-    cards = complete_directory_run(crawled, 1, site)
-    top = materialize(P.first_n(cards, ["listing_id"], ["page_num", "pos"], n_profiles)).select(
+    top = materialize(first_profiles(crawled, n_profiles, 1, site)).select(
         "name", "type", "rank", "page_num", "pos",
         F.concat(F.lit(site.base_url + "/"), "type", F.lit("/"), "name", F.lit(site.profile_videos_suffix)).alias(
             "videos_listing"
@@ -205,14 +210,17 @@ def normalize_integers(spark: SparkSession, tables_dir: str, site: SiteConfig =
         ),
     )
     items = select_elements(directory_pages(crawled_pages(spark, tables_dir), site), sel, keep=("url",))
-    ranks = items.select("url", F.lit("rank").alias("field"), F.posexplode("rank_c").alias("p", "c")).select(
-        "url", "field", "p", F.col("c.text").alias("raw"), N.to_long(N.trim_ws("c.text")).alias("value")
-    )
-    videos = items.select("url", F.lit("videos").alias("field"), F.posexplode("videos_c").alias("p", "c")).select(
-        "url", "field", "p", F.col("c.text").alias("raw"), N.to_long(N.first_token("c.text")).alias("value")
-    )
-    return ranks.unionByName(videos).select(
-        F.col("url").alias("page_url"), "field", F.col("p").cast("int").alias("pos"), "raw", "value"
+
+    def entries(field: str, digits: Callable[[Column], Column]) -> Column:
+        return F.transform(
+            f"{field}_c",
+            lambda c, i: F.struct(
+                F.lit(field).alias("field"), i.alias("pos"), c["text"].alias("raw"), N.to_long(digits(c["text"])).alias("value")
+            ),
+        )
+
+    return items.select(
+        F.col("url").alias("page_url"), F.inline(F.concat(entries("rank", N.trim_ws), entries("videos", N.first_token)))
     )
 
 

@@ -1,13 +1,15 @@
 """Request answering, ranking and search over the extracted catalogue.
 
-Requests are answered from the stored pages: each request's planned
-listing URLs are joined to the current snapshots, the gapless page run from
-its start page is kept, the pages are parsed once however many requests
-share them, and the first ``quantity`` results are numbered per request.
+Requests are answered from the stored pages: the gapless page runs that
+requests start in are found per listing, their pages are parsed once however
+many requests share them, and every request takes its range of the results
+numbered through the run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,42 +35,77 @@ def requests_of_kind(spark: SparkSession, tables_dir: str, kind: str, site: Site
         "p",
         F.greatest(F.coalesce(F.col("quantity"), F.lit(1)), F.lit(1)).alias("q"),
         "url_prefix",
-        U.without_page(RQ.page_url("p")).alias("listing_id"),
     )
 
 
-def request_page_runs(reqs: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per request, its planned pages in the gapless run from its start page.
+def requested_pages(reqs: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages that requests reach, each once: from a start page to the first missing page.
 
-    ``pages`` holds current pages with ``url``; a page belongs to a request
-    when its URL is exactly the request's planned URL for that page number.
-    Returns ``request_id, q, page_num, url``.
+    ``pages`` holds the ``url`` of every current page; a page belongs to a
+    request when its URL is the request's ``url_prefix`` and the page number.
+    Returns ``url_prefix, run, page_num, url``, where ``run`` numbers the
+    gapless runs of a listing.
     """
-    keyed = pages.select("url", U.without_page("url").alias("listing_id"), U.page_number("url").alias("page_num"))
-    joined = reqs.join(keyed, "listing_id").where(
-        (F.col("page_num") >= F.col("p")) & (F.col("url") == RQ.page_url("page_num"))
-    )
-    rows = joined.select("request_id", "p", "q", "page_num", "url")
-    # Narrow and reused by the page parse and the final numbering: checkpoint once.
-    return materialize(P.gapless_run(rows, ["request_id"], F.col("p")).select("request_id", "q", "page_num", "url"))
+    keyed = pages.select(
+        "url", F.regexp_replace("url", "[0-9]+$", "").alias("url_prefix"), U.page_number("url").alias("page_num")
+    ).where(F.col("url") == RQ.page_url("page_num"))
+    keyed = materialize(keyed.join(reqs.select("url_prefix").distinct(), "url_prefix", "left_semi"))
+    follows = keyed.select("url_prefix", (F.col("page_num") + 1).alias("page_num"), F.lit(0).alias("opens"))
+    marked = keyed.join(follows, ["url_prefix", "page_num"], "left").fillna(1, ["opens"])
+    runs = P.total_before(marked, ["url_prefix"], "opens", "run").withColumn("run", F.col("run") + F.col("opens"))
+    starts = reqs.select("url_prefix", F.col("p").alias("page_num")).distinct().join(runs, ["url_prefix", "page_num"])
+    first = starts.groupBy("url_prefix", "run").agg(F.min("page_num").alias("first"))
+    reached = runs.join(first, ["url_prefix", "run"]).where(F.col("page_num") >= F.col("first"))
+    return materialize(reached.select("url_prefix", "run", "page_num", "url"))
+
+
+def first_results(reqs: DataFrame, pages: DataFrame, items: DataFrame, order: list[str]) -> DataFrame:
+    """Per request its first ``q`` items, numbered ``seq``, from its start page to the end of that page's run.
+
+    ``pages`` comes from :func:`requested_pages`, ``items`` carry the ``url``
+    of their page and follow each other there by ``order``.  Items are
+    numbered through each listing, so a request asks for a range of numbers
+    and meets only the items it returns.
+    """
+    counts = items.groupBy("url").agg(F.count("*").alias("n"))
+    counted = pages.join(counts, "url", "left").fillna(0, ["n"])
+    counted = materialize(P.total_before(counted, ["url_prefix"], "n", "before"))
+    ends = counted.groupBy("url_prefix", "run").agg(F.max(F.col("before") + F.col("n")).alias("end"))
+    starts = counted.join(ends, ["url_prefix", "run"]).select("url_prefix", F.col("page_num").alias("p"), "before", "end")
+    last = F.least(F.col("before") + F.col("q"), F.col("end"))
+    wanted = reqs.join(starts, ["url_prefix", "p"]).where(last > F.col("before"))
+    wanted = wanted.select("request_id", "url_prefix", F.posexplode(F.sequence(F.col("before") + 1, last)).alias("k", "nth"))
+    on_page = Window.partitionBy("url").orderBy(*order)
+    numbered = items.join(counted.select("url", "url_prefix", "page_num", "before"), "url")
+    numbered = numbered.withColumn("nth", F.col("before") + F.row_number().over(on_page)).drop("url", "before")
+    return wanted.join(numbered, ["url_prefix", "nth"]).withColumn("seq", F.col("k") + 1)
+
+
+def answer_requests(
+    reqs: DataFrame,
+    crawled: DataFrame,
+    kind: str,
+    parse: Callable[[DataFrame], DataFrame],
+    order: list[str],
+    site: SiteConfig = MEDIA_SITE,
+) -> DataFrame:
+    """:func:`first_results` over the stored pages of a kind; every page is parsed once."""
+    wanted = S.kind_is(kind, site=site)
+    pages = requested_pages(reqs, S.current_urls(crawled, wanted))
+    html = S.current_pages(crawled, wanted).join(pages.select("url"), "url", "left_semi")
+    return first_results(reqs, pages, materialize(parse(html)), order)
 
 
 def run_video_searches(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Every video request answered with its first ``quantity`` complete cards."""
-    crawled = crawled_pages(spark, tables_dir)
+
+    def parse(pages: DataFrame) -> DataFrame:
+        cards = PR.complete(V.video_cards(pages, site), V.VIDEO_CARD_FIELDS)
+        return cards.withColumnsRenamed({"url": "card_url", "url_page": "url"}).drop("page_num", "listing_id")
+
     reqs = requests_of_kind(spark, tables_dir, "videos", site)
-    pages = S.current_pages(crawled, S.kind_is("videos", site=site))
-    runs = request_page_runs(reqs, S.current_urls(crawled, S.kind_is("videos", site=site)))
-    parsed_pages = pages.join(runs.select("url").distinct(), "url", "left_semi")
-    cards = materialize(
-        PR.complete(V.video_cards(parsed_pages, site), V.VIDEO_CARD_FIELDS).select(
-            F.col("url_page").alias("url"), "pos", "title", F.col("url").alias("card_url"), "rating", "duration", "img_url"
-        )
-    )
-    needed = P.pages_until_filled(runs, cards.groupBy("url").agg(F.count("*").alias("n")), ["request_id"])
-    per_request = needed.join(cards, "url").withColumn("url", F.col("card_url"))
-    top = P.number_across_pages(per_request, ["request_id"], ["pos"])
-    return top.select("request_id", "seq", "page_num", "pos", *V.VIDEO_CARD_FIELDS)
+    top = answer_requests(reqs, crawled_pages(spark, tables_dir), "videos", parse, ["pos"], site)
+    return top.withColumnRenamed("card_url", "url").select("request_id", "seq", "page_num", "pos", *V.VIDEO_CARD_FIELDS)
 
 
 def run_video_searches_detailed(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
@@ -86,35 +123,23 @@ def run_video_searches_detailed(spark: SparkSession, tables_dir: str, site: Site
 
 def run_profile_listings(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Every profile directory request answered with its first ``quantity`` complete cards."""
-    crawled = crawled_pages(spark, tables_dir)
+
+    def parse(pages: DataFrame) -> DataFrame:
+        cards = PR.complete(PR.profile_cards(pages, site), PR.PROFILE_FIELDS)
+        return cards.withColumnsRenamed({"url": "card_url", "page_url": "url"}).drop("page_num", "listing_id")
+
     reqs = requests_of_kind(spark, tables_dir, "profiles", site)
-    pages = S.current_pages(crawled, S.kind_is("profiles", site=site))
-    runs = request_page_runs(reqs, S.current_urls(crawled, S.kind_is("profiles", site=site)))
-    parsed_pages = pages.join(runs.select("url").distinct(), "url", "left_semi")
-    cards = materialize(
-        PR.complete(PR.profile_cards(parsed_pages, site), PR.PROFILE_FIELDS).select(
-            "page_url", "pos", *PR.PROFILE_FIELDS
-        )
-    )
-    counts = cards.groupBy(F.col("page_url").alias("url")).agg(F.count("*").alias("n"))
-    needed = P.pages_until_filled(runs, counts, ["request_id"]).withColumnRenamed("url", "page_url")
-    per_request = needed.join(cards, "page_url")
-    top = P.number_across_pages(per_request, ["request_id"], ["pos"])
-    return top.select("request_id", "seq", "page_num", "pos", *PR.PROFILE_FIELDS)
+    top = answer_requests(reqs, crawled_pages(spark, tables_dir), "profiles", parse, ["pos"], site)
+    return top.withColumnRenamed("card_url", "url").select("request_id", "seq", "page_num", "pos", *PR.PROFILE_FIELDS)
 
 
 def run_album_searches(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Every album request answered with its first ``quantity`` photo URLs."""
     crawled = crawled_pages(spark, tables_dir)
     reqs = requests_of_kind(spark, tables_dir, "albums", site)
-    pages = S.current_pages(crawled, S.kind_is("albums", site=site))
-    runs = request_page_runs(reqs, S.current_urls(crawled, S.kind_is("albums", site=site)))
-    parsed_pages = pages.join(runs.select("url").distinct(), "url", "left_semi")
-    albums = PH.album_links(parsed_pages, site).select("url", F.col("pos").alias("album_pos"), "album_url")
-    photos = materialize(PH.photos_from_albums(albums, crawled, site))
-    counts = photos.groupBy("url").agg(F.count("*").alias("n"))
-    per_request = P.pages_until_filled(runs, counts, ["request_id"]).join(photos, "url")
-    top = P.number_across_pages(per_request, ["request_id"], ["album_pos", "preview_pos"])
+    top = answer_requests(
+        reqs, crawled, "albums", lambda pages: PH.album_photos(pages, crawled, site), ["album_pos", "preview_pos"], site
+    )
     return top.select("request_id", "seq", "album_url", "preview_pos", "preview_url", "photo_url")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions import normalize as N
 from crawlframe.functions import urls as U
+from crawlframe.jobs.listings import first_items
 from crawlframe.operators import paging as P
 from crawlframe.operators import videos as V
 from crawlframe.operators.dom import Match, css
@@ -152,13 +153,15 @@ def plain_listing_page(url: Column | str, site: SiteConfig = MEDIA_SITE) -> Colu
 
 def list_video_cards(crawled: DataFrame, quantity: int, page: int, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     quantity, page = max(quantity, 1), max(page, 1)
-    plain = S.KindFilter(("videos",), site, lambda u: plain_listing_page(u, site).isNotNull())
-    urls = S.current_urls(crawled, plain).select(
-        "url", plain_listing_page("url", site).alias("page_num"), U.without_page("url").alias("listing_id")
+    cards = first_items(
+        crawled,
+        "videos",
+        lambda url: plain_listing_page(url, site),
+        lambda pages: complete(V.video_cards(pages, site), V.VIDEO_CARD_FIELDS),
+        page,
+        quantity,
+        site,
     )
-    run = P.gapless_run(urls, ["listing_id"], page)
-    kept = S.current_pages(crawled, plain).join(run.select("url"), "url", "left_semi")
-    cards = complete(V.video_cards(kept, site), V.VIDEO_CARD_FIELDS)
     return P.first_n(cards, ["listing_id"], ["page_num", "pos"], quantity)
 
 

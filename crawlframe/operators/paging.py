@@ -66,54 +66,20 @@ def first_n(df: DataFrame, keys: list[str], order: list[Column | str], n: Column
     return number_rows(df, keys, order, name).where(F.col(name) <= limit)
 
 
-def pages_until_filled(
-    runs: DataFrame,
-    counts: DataFrame,
-    keys: list[str],
-    quantity: str = "q",
-    page_col: str = "page_num",
-    url_col: str = "url",
-    block: int = 1024,
-) -> DataFrame:
-    """Only the pages of each key's run needed to reach its ``quantity`` of items.
-
-    ``runs`` has one row per (key, page) with ``url`` and ``quantity``;
-    ``counts`` gives the number of items on each page URL (``url, n``).  A
-    page is kept while the items on the key's earlier pages number fewer
-    than ``quantity``, so the per-item numbering that follows sees at most
-    ``quantity`` plus one page of items per key.
-
-    The running count is a two-level prefix sum: page numbers fall into
-    blocks of ``block``; block totals are summed in order per key (one row
-    per block), and pages are summed in order within their block.  No
-    window partition holds more than one block of pages or one row per
-    block, however long a listing is.
-    """
-    with_n = runs.join(counts, url_col, "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
-    with_n = with_n.withColumn("_blk", F.floor(F.col(page_col) / block))
-    totals = with_n.groupBy(*keys, "_blk").agg(F.sum("n").alias("_blk_n"))
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_blk", F.coalesce(F.sum("_blk_n").over(earlier_blocks), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(*keys, "_blk").orderBy(page_col).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("_off") + F.coalesce(F.sum("n").over(within), F.lit(0))
-    return (
-        with_n.join(offsets, [*keys, "_blk"])
-        .withColumn("items_before", before)
-        .where(F.col("items_before") < F.col(quantity))
-        .drop("n", "_blk", "_off")
-    )
-
-
-def number_across_pages(
-    items: DataFrame, keys: list[str], order: list[Column | str], quantity: str = "q", page_col: str = "page_num",
-    name: str = "seq",
+def total_before(
+    pages: DataFrame, keys: list[str], value: str, name: str, page_col: str = "page_num", block: int = 1024
 ) -> DataFrame:
-    """Number items of the pages kept by :func:`pages_until_filled` and keep the first ``quantity``.
+    """``pages`` with ``name``, the sum of ``value`` over the key's earlier pages.
 
-    An item's number is the count of items on its key's earlier pages
-    (``items_before``) plus its rank on its own page by ``order``, so the
-    only window is per (key, page).
+    A two-level prefix sum: page numbers fall into blocks of ``block``; block
+    totals are summed in order per key (one row per block), and pages are
+    summed in order within their block.  No window partition holds more than
+    one block of pages or one row per block, however long a listing is.
     """
-    w = Window.partitionBy(*keys, page_col).orderBy(*order)
-    numbered = items.withColumn(name, (F.col("items_before") + F.row_number().over(w)).cast("int"))
-    return numbered.where(F.col(name) <= F.col(quantity)).drop("items_before")
+    blocked = pages.withColumn("_block", F.floor(F.col(page_col) / block))
+    totals = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_block", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys, "_block").orderBy(page_col).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce(F.sum(value).over(within), F.lit(0))
+    return blocked.join(offsets, [*keys, "_block"]).withColumn(name, before).drop("_block", "_offset")

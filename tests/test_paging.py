@@ -39,16 +39,11 @@ def test_first_n_per_key(spark):
     ]
 
 
-def test_pages_until_filled_across_blocks(spark):
-    runs = spark.createDataFrame(
-        [("r", p, f"u{p}", q) for p, q in [(1, 5), (2, 5), (3, 5), (4, 5), (5, 5)]] + [("s", 1, "u1", 100)],
-        "k string, page_num int, url string, q int",
-    )
-    counts = spark.createDataFrame([("u1", 2), ("u2", 0), ("u3", 2), ("u4", 3), ("u5", 1)], "url string, n long")
+def test_total_before_across_blocks(spark):
+    rows = [("r", 1, 2), ("r", 2, 0), ("r", 3, 2), ("r", 4, 3), ("r", 7, 1), ("s", 1, 9)]
+    pages = spark.createDataFrame(rows, "k string, page_num int, n long")
     for block in (1, 2, 1024):
-        out = P.pages_until_filled(runs, counts, ["k"], block=block)
-        got = sorted((r["k"], r["page_num"]) for r in out.collect())
-        before = {(r["k"], r["page_num"]): r["items_before"] for r in out.collect()}
-        assert before == {("r", 1): 0, ("r", 2): 2, ("r", 3): 2, ("r", 4): 4, ("s", 1): 0}
-        # r: 2 + 0 + 2 = 4 items before page 4, so page 4 is needed; 7 before page 5, so it is not.
-        assert got == [("r", 1), ("r", 2), ("r", 3), ("r", 4), ("s", 1)]
+        out = P.total_before(pages, ["k"], "n", "before", block=block).collect()
+        assert sorted((r["k"], r["page_num"], r["n"], r["before"]) for r in out) == [
+            ("r", 1, 2, 0), ("r", 2, 0, 2), ("r", 3, 2, 2), ("r", 4, 3, 4), ("r", 7, 1, 7), ("s", 1, 9, 0)
+        ]
