@@ -20,6 +20,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -235,6 +236,25 @@ def encode_long(texts: DataFrame, model, chunk_chars: int) -> DataFrame:
     return parts.groupBy("digest").agg(F.flatten(F.transform(in_order, lambda x: x["tokens"])).alias("tokens"))
 
 
+def piece_texts(model: bytes) -> pa.Array:
+    """The UTF-8 bytes that every token id stands for; none for control pieces."""
+    spec = sentencepiece_model_pb2.ModelProto()
+    spec.ParseFromString(model)
+    texts = {2: lambda p: spec.trainer_spec.unk_surface.encode(), 3: lambda p: b"", 6: lambda p: bytes([int(p[3:5], 16)])}
+    return pa.array([texts.get(p.type, lambda p: p.replace("\u2581", " ").encode())(p.piece) for p in spec.pieces], pa.binary())
+
+
+def joined_texts(tokens: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """The text of every token list, without the space put before it; bytes that are no UTF-8 become U+FFFD."""
+    found = pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, pieces.take(tokens.values)), b"")
+    try:
+        texts = found.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([None if t is None else t.decode("utf-8", "replace") for t in found.to_pylist()], pa.string())
+    texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+    return pc.if_else(tokens.is_valid(), texts, pa.scalar(None, pa.string()))
+
+
 def decode_tokens(encoded: DataFrame, model_path: str, tokens_col: str = "tokens", id_col: str = "doc_id") -> DataFrame:
     """``id, tokens, text``: the text that every row's token ids stand for (null for null)."""
     ship_package(encoded.sparkSession)
@@ -243,12 +263,10 @@ def decode_tokens(encoded: DataFrame, model_path: str, tokens_col: str = "tokens
     fields = arrow_schema("id long, tokens array<int>, text string")
 
     def run(batches):
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model.value)
+        pieces = piece_texts(model.value)
         for piece in slices(batches):
-            tokens = piece.column("tokens").to_pylist()
-            texts = processor.decode([t or [] for t in tokens], num_threads=1) if tokens else []
-            texts = [None if t is None else x for t, x in zip(tokens, texts)]
-            yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("tokens").cast(fields.field(1).type), pa.array(texts, pa.string())], schema=fields)
+            tokens = piece.column("tokens").cast(fields.field(1).type)
+            yield pa.RecordBatch.from_arrays([piece.column("id"), tokens, joined_texts(tokens, pieces)], schema=fields)
 
     rows = encoded.select(F.col(id_col).alias("id"), F.col(tokens_col).alias("tokens"))
     return rows.mapInArrow(run, "id long, tokens array<int>, text string").withColumnRenamed("id", id_col)
