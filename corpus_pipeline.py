@@ -12,8 +12,7 @@ from crawlframe.session import work_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; a missing ``lang`` is filled in."""
-    found = language.identify_languages(docs, language.fit_languages(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    named = docs.join(found.select("doc_id", "lang_pred"), "doc_id")
+    named = language.add_languages(docs, language.fit_languages(docs)).where(F.col("lang_pred") != language.UNKNOWN)
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

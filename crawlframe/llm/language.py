@@ -10,14 +10,17 @@ with the most probability over its words.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from crawlframe.llm.batches import keyed_text, map_slices
+from crawlframe.llm.batches import keyed_text, map_slices, slices
+from crawlframe.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -167,6 +170,35 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     ``und`` with score 0 stands for a null text, one without letters, and
     every text when there is no model.
     """
+    label = labeller(docs, model)
+
+    def work(piece: pa.RecordBatch) -> dict:
+        names, scores = label(piece.column("text").to_pylist())
+        return {"id": piece.column("id"), "lang_pred": names, "score": scores}
+
+    return map_slices(keyed_text(docs, id_col, text_col), work, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
+
+
+def add_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """The documents row by row, whatever their ids, with ``lang_pred`` as in ``identify_languages``.
+
+    An earlier column of that name is replaced.
+    """
+    ship_package(docs.sparkSession)
+    label = labeller(docs, model)
+    kept = docs.drop("lang_pred")
+    place = kept.columns.index(text_col)
+
+    def run(batches):
+        for piece in slices(batches):
+            names, _ = label(piece.column(place).to_pylist())
+            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(names, pa.string())], names=[*piece.schema.names, "lang_pred"])
+
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("lang_pred", StringType())]))
+
+
+def labeller(docs: DataFrame, model: LanguageModel | None) -> Callable[[list[str | None]], tuple[list[str], np.ndarray]]:
+    """The task that names each text's language and the share of its words in it."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     known: dict[str, int] = {}  # per worker: words already scored
     table: list[np.ndarray] = []
@@ -183,8 +215,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
             table[:] = [np.vstack([*table, scores])]
         return table[0][np.fromiter(map(known.__getitem__, words), np.int64, len(words))]
 
-    def work(piece: pa.RecordBatch) -> dict:
-        texts = piece.column("text").to_pylist()
+    def label(texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         found = [WORD.findall(t.lower()) if t and shared.value else [] for t in texts]
         counts = np.array([len(f) if any(c.isalpha() for w in f for c in w) else 0 for f in found])
         words = [w for f, n in zip(found, counts) if n for w in f]
@@ -198,6 +229,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
             scores[some] = np.minimum(shares.max(axis=1), 1.0)
             for i, best in zip(some, shares.argmax(axis=1)):
                 names[i] = shared.value.languages[best]
-        return {"id": piece.column("id"), "lang_pred": names, "score": scores}
+        return names, scores
 
-    return map_slices(keyed_text(docs, id_col, text_col), work, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
+    return label

@@ -109,6 +109,6 @@ def simhash_groups(
 
 
 def keep_one_of_each_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents whose id names their group; columns stay as they are."""
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    """The documents whose id names their group, and those without an id; columns stay as they are."""
+    named = groups.groupBy(id_col).agg(F.bool_or(F.col(id_col) == F.col("component_id")).alias("named"))
+    return docs.join(named.where(~F.col("named")), id_col, "left_anti")

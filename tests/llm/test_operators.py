@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from crawlframe.llm import (
     benchmark_leaks,
     components,
@@ -121,6 +122,18 @@ def test_language_of_each_text_and_of_switching_text(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_corpus_keeps_documents_without_an_id_and_rows_that_share_one(spark):
+    rng = random.Random(3)
+    stock = {"en": "the of and that with from this have which".split(), "de": "der die und nicht mit einer auch sich".split()}
+    rows = [(i, " ".join(rng.choices(stock[lang], k=30)), lang) for i, lang in enumerate(["en", "de"] * 10)]
+    rows += [(None, "that which have from this and", None), (None, "123 !", None)] + [(50, "nicht auch sich und der die", "de")] * 3
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, table.where("text <> '123 !'").fillna("en", "lang").collect()))
+    one = corpus_pipeline.keep_one_near_duplicate(spark, kept, "")
+    assert [r["text"] for r in one.where("doc_id is null").collect()] == [rows[20][1]]
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(5)
     scores, moves = rng.standard_normal((5, 2)), rng.standard_normal((2, 2))
