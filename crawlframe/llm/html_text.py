@@ -1,8 +1,9 @@
 """Main text of web pages: block rules in two passes.
 
 The first pass decides blocks by link density, and long ones by stop-word
-density.  In the second, blocks too short or too plain to tell take the label
-of the nearest decided neighbour.
+density.  Where the stop words do not fit the page's language, length and link
+density decide alone.  In the second pass, blocks too short or too plain to
+tell take the label of the nearest decided neighbour.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ ARTICLE = frozenset(("article", "main"))
 MOST_LINKED = 0.5
 LEAST_CHARS = 70
 LEAST_STOP_WORDS = 0.25
+# Characters of scripts that say in one what others spell with about three.
+DENSE = re.compile(r"[\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff]")
 
 
 @dataclass
@@ -89,14 +92,26 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def decided(block: Block) -> bool | None:
-    """First pass: main text, boilerplate, or None when the block alone does not tell."""
-    if block.linked > MOST_LINKED:
-        return False
-    if len(block.text) < LEAST_CHARS:
-        return None
+def stop_words(block: Block) -> tuple[int, int]:
+    """How many of the block's words are stop words, and how many words it has."""
     words = re.findall(r"[^\W\d_]+", block.text.lower())
-    return True if words and sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words) else None
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def first_pass(blocks: list[Block]) -> list[bool | None]:
+    """Per block: main text, boilerplate, or None when the block alone does not tell.
+
+    The stop words fit the page when its long blocks, taken together, hold
+    enough of them.  Otherwise every long block with few links is main text.
+    """
+    labels: list[bool | None] = [False if b.linked > MOST_LINKED else None for b in blocks]
+    long = [i for i, b in enumerate(blocks) if labels[i] is None and len(b.text) + 2 * len(DENSE.findall(b.text)) >= LEAST_CHARS]
+    counts = [stop_words(blocks[i]) for i in long]
+    fit = sum(n for n, _ in counts) >= LEAST_STOP_WORDS * sum(total for _, total in counts)
+    for i, (n, total) in zip(long, counts):
+        if total and (not fit or n >= LEAST_STOP_WORDS * total):
+            labels[i] = True
+    return labels
 
 
 def main_text(html: str | None) -> str:
@@ -108,7 +123,7 @@ def main_text(html: str | None) -> str:
     that disagree, main text wins inside an article only.
     """
     blocks = page_blocks(html or "")
-    first = [decided(b) for b in blocks]
+    first = first_pass(blocks)
     before, after = [nearest(blocks, first, order) for order in (range(len(blocks)), reversed(range(len(blocks))))]
     kept = []
     for i, block in enumerate(blocks):

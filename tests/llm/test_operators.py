@@ -181,6 +181,19 @@ def test_main_text_leaves_out_the_rest_of_the_page():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Rzeka płynęła powoli przez dolinę, a nad jej brzegiem stał stary dom, w którym nikt już nie mieszkał.",
+        "Река медленно текла через долину, и на её берегу стоял старый дом, в котором давно никто не жил.",
+        "川は谷をゆっくりと流れ、その岸辺には長い間だれも住んでいない古い家が立っていた。",
+    ],
+)
+def test_main_text_in_languages_without_stop_words(text):
+    page = f"<body><div><a href='/'>Start</a></div><div><p>{text}</p><p>{text}</p></div><div><a href='/b'>B</a></div></body>"
+    assert html_text.main_text(page) == f"{text}\n{text}"
+
+
 # Addresses and numbers below are made up for the test.
 @pytest.mark.parametrize(
     "text, spans",
