@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +38,8 @@ ASIDE = re.compile(
     re.I,
 )
 ARTICLE = frozenset(("article", "main"))
+# Threads of comments can be longer than the text they are about.
+THREAD = re.compile(r"(?:^|[\s_-])comments?(?:$|[\s_-])", re.I)
 
 # First-pass limits: share of characters inside links, characters of a block
 # that can be judged by its words, and share of stop words among them.
@@ -54,21 +57,53 @@ class Block:
     article: int  # the article element around it, -1 outside
 
 
+def named(attrs: dict[str, str], pattern: re.Pattern) -> bool:
+    return any(pattern.search(attrs.get(a) or "") for a in ("class", "id", "role"))
+
+
+def asides(page: Document) -> set[int]:
+    """Elements that by their class, id or role hold no main text.
+
+    Names of layouts hold the same words (``has-sidebar``), so an element
+    stays if it is or holds the main element or the longest article.  Where
+    neither lies outside it, it also stays if it holds most of the page's text
+    outside links and is no comment thread.
+    """
+    found = {i for i, attrs in enumerate(page.attrs) if attrs and page.tags[i] not in ("html", "body") and named(attrs, ASIDE)}
+    if not found:
+        return found
+    sizes = [len(t.strip()) for t in page.texts]
+    for i, tag in enumerate(page.tags):
+        if tag == "a" or tag in NEVER:
+            lo, hi = page.text_lo[i], page.text_hi[i]
+            sizes[lo:hi] = [0] * (hi - lo)
+    upto = [0, *accumulate(sizes)]
+    held = [upto[hi] - upto[lo] for lo, hi in zip(page.text_lo, page.text_hi)]
+    articles = [i for i, tag in enumerate(page.tags) if tag == "article" and i not in found]
+    core = {i for i, tag in enumerate(page.tags) if tag == "main"} | {max(articles, key=held.__getitem__, default=-1)} - {-1}
+    core = {c for c in core if held[c]}
+
+    def stays(i: int) -> bool:
+        if any(i <= c <= page.end[i] for c in core):
+            return True
+        return 2 * held[i] > upto[-1] and all(c < i <= page.end[c] for c in core) and not named(page.attrs[i], THREAD)
+
+    return {i for i in found if not stays(i)}
+
+
 def page_blocks(html: str) -> list[Block]:
     """The page's text blocks in order, without those in elements that never hold main text."""
     page = Document(html)
     count = len(page.texts)
     owner, article, linked, hidden = [-1] * count, [-1] * count, [False] * count, [False] * count
+    aside = asides(page)
     for i, tag in enumerate(page.tags):
         lo, hi = page.text_lo[i], page.text_hi[i]
         if lo == hi:
             continue
         if tag in BLOCKS:
             owner[lo:hi] = [i] * (hi - lo)
-        attrs = page.attrs[i]
-        if tag in NEVER or (tag == "header" and article[lo] < 0):
-            hidden[lo:hi] = [True] * (hi - lo)
-        elif attrs and tag not in ("html", "body") and any(ASIDE.search(attrs.get(a) or "") for a in ("class", "id", "role")):
+        if i in aside or tag in NEVER or (tag == "header" and article[lo] < 0):
             hidden[lo:hi] = [True] * (hi - lo)
         elif tag in ARTICLE:
             article[lo:hi] = [i] * (hi - lo)

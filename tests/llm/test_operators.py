@@ -194,6 +194,16 @@ def test_main_text_in_languages_without_stop_words(text):
     assert html_text.main_text(page) == f"{text}\n{text}"
 
 
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>", "<article class='post has-sidebar'>{}</article>"])
+def test_main_text_inside_a_layout_named_after_its_sidebar(inner):
+    text = "The story of the river and the house that is on the hill with a view of it."
+    side = "<div class='sidebar'>All of the news of the day is in the list that you see on this side.</div>"
+    thread = "<div class='comments'><article class='comment'>" + "It was on the hill and I was with her. " * 9 + "</article></div>"
+    page = f"<body><div class='content-sidebar-wrap'>{inner.format(f'<p>{text}</p>' * 3)}{side}</div>"
+    assert html_text.main_text(page) == "\n".join([text] * 3)
+    assert html_text.main_text(f"<body><article><p>{text}</p></article>{side * 2}{thread}") == text
+
+
 # Addresses and numbers below are made up for the test.
 @pytest.mark.parametrize(
     "text, spans",
