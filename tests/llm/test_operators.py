@@ -2,6 +2,7 @@
 
 import math
 import random
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -111,6 +112,20 @@ def test_licenses_ignore_case_punctuation_copyright_and_spelling(spark):
     assert found == {1: ("MIT", True, 1), 2: ("MIT", False, 1)}
 
 
+def test_full_license_texts_headers_and_identifiers(spark):
+    folder = files("crawlframe.llm").joinpath("license_texts")
+    full = {f.name.removesuffix(".txt"): f.read_text() for f in folder.iterdir()}
+    header = (
+        "/*\n * Copyright 2020 Someone\n *\n * Licensed under the Apache License, Version 2.0 (the \"License\");\n * you may not use this file except in"
+        " compliance\n * with the License. You may obtain a copy of the License at\n *\n *     https://www.apache.org/licenses/LICENSE-2.0\n */\nint x;"
+    )
+    texts = [*full.values(), "The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n" + full["MIT"], full["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Someone")]
+    texts += [header, "# SPDX-License-Identifier: GPL-2.0+\nx = 1", "// SPDX-License-Identifier: MIT\nint x;", "the license of this text is a secret"]
+    found = {(r["doc_id"], r["license_id"], r["whole_text"]) for r in licenses.find_licenses(docs(spark, texts), licenses.known_statements(spark)).collect()}
+    expected = [(name, True) for name in [*full, "MIT", "Apache-2.0"]] + [("Apache-2.0", False), ("GPL-2.0-or-later", False), ("MIT", False)]
+    assert found == {(i, *e) for i, e in enumerate(expected, 1)}
+
+
 def test_language_of_each_text_and_of_switching_text(spark):
     rng = random.Random(3)
     stock = {"en": "the of and that with from this have which".split(), "de": "der die und nicht mit einer auch sich".split()}
