@@ -28,6 +28,8 @@ WINDOW_STEP = 1.1
 # Independent walks, and positions sampled from each.  A window and an item
 # must agree at LEAST_AGREEING of the WALKS * SAMPLES positions.
 WALKS, SAMPLES, LEAST_AGREEING = 8, 24, 12
+# Walks of an item that start further on, for passages without its first words.
+LATER_STARTS = 4
 
 
 def words_of(text: str | None) -> list[str]:
@@ -95,9 +97,10 @@ class Items:
     words: dict[int, np.ndarray]  # by item id
     triples: np.ndarray  # three words in a row of any item, as one number each, sorted
     keys: dict[int, tuple[np.ndarray, np.ndarray]]  # by window length: keys in order and the place of each one's item
+    later: dict[int, tuple[np.ndarray, np.ndarray]]  # the same for later starts, the place times LATER_STARTS plus the start's number
 
     @classmethod
-    def of(cls, rows: list[tuple[int, str]], least_words: int) -> Items:
+    def of(cls, rows: list[tuple[int, str]], least_words: int, similarity: float) -> Items:
         numbers: dict[str, int] = {}
         words = {}
         for item, text in rows:
@@ -105,13 +108,16 @@ class Items:
             if len(found) >= least_words:
                 words[item] = np.array([numbers.setdefault(w, len(numbers) + 1) for w in found], dtype=np.int64)
         triples = np.unique(np.concatenate([in_threes(w) for w in words.values()] or [np.zeros(0, np.uint64)]))
-        found_keys = defaultdict(list)
+        found_keys, found_later = defaultdict(list), defaultdict(list)
         for item, own in enumerate(words.values()):
-            size = window_length(len(own))
-            keys = np.unique(Walks(size).keys(own, np.zeros(1, dtype=np.int64))[0])
-            found_keys[size] += [(key, item) for key in keys[keys > 0].tolist()]
-        keys = {size: (np.array([k for k, _ in sorted(f)], dtype=np.uint64), np.array([i for _, i in sorted(f)])) for size, f in found_keys.items()}
-        return cls(numbers, words, triples, keys)
+            size, edits = window_length(len(own)), allowed_edits(len(own), similarity)
+            starts = np.unique(-(-np.arange(LATER_STARTS + 1) * edits // LATER_STARTS))
+            first, *others = Walks(size).keys(own, starts)
+            found_keys[size] += [(key, item) for key in np.unique(first[first > 0]).tolist()]
+            for nth, keys in enumerate(others):
+                found_later[size] += [(key, item * LATER_STARTS + nth) for key in np.unique(keys[keys > 0]).tolist()]
+        in_order = lambda found: {size: (np.array([k for k, _ in sorted(f)], dtype=np.uint64), np.array([i for _, i in sorted(f)])) for size, f in found.items()}
+        return cls(numbers, words, triples, in_order(found_keys), in_order(found_later))
 
     def windows(self, similarity: float) -> dict[int, tuple[int, int]]:
         """By window length: words of the longest item, and how many word triples a match always shares.
@@ -133,24 +139,34 @@ class Items:
         hits = np.zeros(len(triples), dtype=np.int64)
         hits[known] = self.triples[place] == triples[known]
         shared = np.concatenate([[0], np.cumsum(hits)])
-        found = []
+        found: set[int] = set()
+        opens = np.concatenate([[True], words[:-1] == 0])  # nothing known stands before these words
         for size, (longest, needed) in self.windows(similarity).items():
             reach = int(longest / similarity)
             starts = np.flatnonzero((shared[reach:] - shared[:-reach] >= needed) & (words[: len(shared) - reach] > 0))
-            keys, items = self.keys[size]
-            for at in range(0, len(starts), 5_000):
-                own = Walks(size).keys(words, starts[at : at + 5_000])
-                low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
-                row, column = np.nonzero(high > low)
-                counts = high[row, column] - low[row, column]
-                offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                item = items[np.repeat(low[row, column], counts) + offset]
-                both, agreeing = np.unique(item * len(words) + starts[at + np.repeat(row, counts)], return_counts=True)
-                found += both[agreeing >= LEAST_AGREEING].tolist()
+            found.update(agreeing(size, words, starts, *self.keys[size]).tolist())
+            if size in self.later:
+                both = agreeing(size, words, starts[opens[starts]], *self.later[size])
+                found.update((both // len(words) // LATER_STARTS * len(words) + both % len(words)).tolist())
         ids = list(self.words)
         return [(ids[x // len(words)], x % len(words)) for x in sorted(found)]
 
 
+def agreeing(size: int, words: np.ndarray, starts: np.ndarray, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``place * len(words) + start`` of every window that shares enough keys with a place's walks."""
+    found = [np.zeros(0, dtype=np.int64)]
+    for at in range(0, len(starts), 5_000):
+        own = Walks(size).keys(words, starts[at : at + 5_000])
+        low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
+        row, column = np.nonzero(high > low)
+        counts = high[row, column] - low[row, column]
+        offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        place = places[np.repeat(low[row, column], counts) + offset]
+        both, shared = np.unique(place * len(words) + starts[at + np.repeat(row, counts)], return_counts=True)
+        found.append(both[shared >= LEAST_AGREEING])
+    return np.concatenate(found)
+
+
 def in_threes(words: np.ndarray) -> np.ndarray:
     """Every three words in a row as one hash."""
     w = words.astype(np.uint64)
@@ -179,19 +195,19 @@ def find_leaks(
     at most ``1 - similarity`` edits per item word; the best stretch is
     returned.  Items under ``least_words`` words, null texts and rows with a
     null id find nothing.  The benchmark is read in blocks of about
-    ``block_chars`` characters, each held by every task while it searches all
+    ``block_chars`` characters, counted once per start of its walks, each held by every task while it searches all
     documents.
     """
     spark = docs.sparkSession
     ship_package(spark)
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("item is not null and text is not null")
-    blocks = int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
+    blocks = int(items.agg(F.sum(F.length("text"))).first()[0] or 0) * (1 + LATER_STARTS) // block_chars + 1
     known = keyed_text(docs, id_col, text_col).where("id is not null and text is not null")
     ddl = "id long, item_id long, similarity double, start long, end long"
     found = spark.createDataFrame([], ddl)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        shared = spark.sparkContext.broadcast(Items.of([(r["item"], r["text"]) for r in rows], least_words))
+        shared = spark.sparkContext.broadcast(Items.of([(r["item"], r["text"]) for r in rows], least_words, similarity))
         if shared.value.words:
             found = found.unionByName(known.mapInArrow(searcher(shared, similarity, ddl), ddl))
     best = found.groupBy("id", "item_id").agg(F.max_by(F.struct("similarity", "start", "end"), F.struct("similarity", -F.col("start"))).alias("best"))

@@ -173,6 +173,16 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert [(r["start"], r["end"]) for r in found if r["doc_id"] == 1] == [(40, 70)]
 
 
+def test_benchmark_items_are_found_without_their_first_words(spark):
+    rng = random.Random(7)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(rng.randrange(40, 60))] for _ in range(60)]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items, 1)], "item_id long, text string")
+    for share in (10, 5):
+        cut = docs(spark, [" ".join(w[len(w) // share :]) for w in items])
+        found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.find_leaks(cut, bench).collect()}
+        assert len(found & {(i, i) for i in range(1, 61)}) >= 57
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(8)
     good = lambda: "The " + " ".join(rng.choices("of and that with story river house".split(), k=40)) + "."
