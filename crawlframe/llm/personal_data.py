@@ -30,6 +30,7 @@ PATTERNS = (
 DIGIT = re.compile(r"[0-9]")
 CANDIDATE = re.compile(r"(?<![\w.])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}(?!\w)|[\w.%+-]+@[\w.-]*\w")
 LEAST_DIGITS = 7
+SHORT = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9]){6}$")
 # Message passing stops when no message moves by more than this.
 SETTLED = 1e-4
 
@@ -117,25 +118,36 @@ def fit_entities(docs: DataFrame, text_col: str = "text", sample_docs: int = 200
 
     Every candidate learns from its own look and its neighbours' labels
     (pseudo-likelihood).  Looks are blanked at random, so that the links
-    carry weight where a candidate's own look does not tell.
+    carry weight where a candidate's own look does not tell.  Known numbers
+    also teach as a short repeat of themselves, and that the short form alone,
+    which could be a date or an amount, says nothing.  Open candidates count as no
+    personal data only when nothing else in the text is like them.
     """
     rows = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("@|[0-9]{4}"))
     keyed = rows.withColumn("key", F.xxhash64("text"))
     chosen = keyed.select("key").distinct().orderBy("key").limit(sample_docs)  # texts follow once they are chosen
     sample = keyed.join(chosen, "key", "left_semi").groupBy("key").agg(F.min("text").alias("text"))
     texts = sorted(r["text"] for r in sample.collect())
-    graphs = [g for g in (candidates(t, base_spans(t)) for t in texts) if g]
+    graphs = [(t, g) for t, g in ((t, candidates(t, base_spans(t))) for t in texts) if g]
     k = NONE + 1
     looks, near, far, truth = [np.zeros((0, len(features(""))))], [np.zeros((0, k))], [np.zeros((0, k))], [np.zeros(0, np.int64)]
-    for g in graphs:
-        labels = np.where(g.labels < 0, NONE, g.labels)
-        looks.append(g.features)
-        truth.append(labels)
+    for text, g in graphs:
+        known = g.labels >= 0
+        labels = np.where(known, g.labels, NONE)
+        alone = ~np.isin(np.arange(len(labels)), g.skips)
+        short = [(i, SHORT.search(text[slice(*g.spans[i])])) for i in np.flatnonzero(known)]
+        short = [(i, m[0]) for i, m in short if m]
+        repeats = np.array([i for i, _ in short], dtype=np.int64)
+        short_looks = np.array([features(m) for _, m in short]).reshape(-1, g.features.shape[1])
+        looks += [g.features[known | alone], short_looks, short_looks]
+        truth += [labels[known | alone], labels[repeats], np.full(len(repeats), NONE)]
         for links, out in ((g.chain, near), (g.skips, far)):
             seen = np.zeros((len(labels), k))
+            links = links[known[links].all(axis=1)]
             np.add.at(seen, (links[:, 0], labels[links[:, 1]]), 1)
             np.add.at(seen, (links[:, 1], labels[links[:, 0]]), 1)
-            out.append(seen)
+            linked = seen[repeats] if out is near else np.eye(k)[labels[repeats]]
+            out += [seen[known | alone], linked, linked * (out is near)]
     look, near, far, truth = (np.concatenate(x) for x in (looks, near, far, truth))
     rng = np.random.default_rng(seed)
     weights = np.zeros((look.shape[1] + 2 * k, k))

@@ -251,6 +251,18 @@ def test_personal_data_rows(spark):
     assert (found[1]["n_phone"], found[1]["n_email"], found[2]["spans"], found[3]["base"]) == (1, 1, "", "")
 
 
+def test_short_repeat_of_a_full_number_is_added(spark):
+    rng = random.Random(4)
+    pairs = [(rng.randrange(200, 999), f"{rng.randrange(200, 999)}-{rng.randrange(1000, 9999)}") for _ in range(100)]  # made up
+    table = docs(spark, [f"call +1 {area} {number} or {number}, since 2020-10-{10 + i % 20}" for i, (area, number) in enumerate(pairs)])
+    found = personal_data.find_personal_data(table, personal_data.fit_entities(table)).collect()
+    assert {r["spans"] for r in found} == {"phone:5:20,phone:24:32"}
+    without = docs(spark, [f"call +1 {area} {number} or {number}" for area, number in pairs])
+    dates = docs(spark, ["since 2020-10-11", "call +1 555 010-9999 since 2020-10-11"])
+    found = personal_data.find_personal_data(dates, personal_data.fit_entities(without)).collect()
+    assert {r["spans"] for r in found} == {"", "phone:5:20"}
+
+
 def test_empty_tables(spark):
     none = docs(spark, ["x"]).where("doc_id < 0")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
