@@ -120,16 +120,17 @@ def fit_languages(
 ) -> LanguageModel | None:
     """Learn from at most ``per_language`` documents of each language (a bounded sample); None without any.
 
-    Stretches of up to ``words_per_text`` words are cut into pieces and mixed
-    across languages, so the transitions are learned from text that switches.
+    Up to ``words_per_text`` words of each, in pieces spread evenly over the
+    whole text, are mixed across languages, so the transitions are learned from text that switches.
     """
     sample = labelled_sample(docs, text_col, lang_col, per_language)
     languages = sorted({lang for _, lang in sample})
     rng = np.random.default_rng(seed)
     pieces = []
     for text, lang in sample:
-        words = WORD.findall(text.lower())[:words_per_text]
-        cuts = range(0, len(words), 25)
+        words = WORD.findall(text.lower())
+        last = max(0, len(words) - 1) // 25
+        cuts = np.unique(np.linspace(0, last, min(last + 1, max(1, words_per_text // 25))).astype(int)) * 25 if words else []
         pieces += [(words[c : c + 25], languages.index(lang)) for c in cuts]
     if not pieces:
         return None

@@ -137,6 +137,14 @@ def test_language_of_each_text_and_of_switching_text(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    late = {"en": "the of and that with", "de": "der die und nicht mit"}
+    rows = [(f"{i} " + "la " * 500 + f"{words} " * 100, lang) for lang, words in late.items() for i in range(5)]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs(spark, late.values()), model).collect()}
+    assert found == {1: "en", 2: "de"}
+
+
 def test_corpus_keeps_documents_without_an_id_and_rows_that_share_one(spark):
     rng = random.Random(3)
     stock = {"en": "the of and that with from this have which".split(), "de": "der die und nicht mit einer auch sich".split()}
