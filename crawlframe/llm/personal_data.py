@@ -10,7 +10,9 @@ message passing makes the labels of a document agree.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,16 @@ from crawlframe.llm.batches import keyed_text, map_slices
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
 PATTERNS = (
-    re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     re.compile(r"[0-9]([\x20-]?[0-9])+"),
     re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 )
+IP, CARD = PATTERNS[:2]
+# An address is found from its @ outwards: the name before it, read backwards, and the host after it.
+NAME, HOST = re.compile(r"[A-Za-z0-9._%+-]+"), re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+LOOSE_NAME, LOOSE_HOST = re.compile(r"[\w.%+-]+"), re.compile(r"[\w.-]*\w")
 DIGIT = re.compile(r"[0-9]")
-CANDIDATE = re.compile(r"(?<![\w.])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}(?!\w)|[\w.%+-]+@[\w.-]*\w")
+NUMBER = re.compile(r"(?<![\w.])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}(?!\w)")
 LEAST_DIGITS = 7
 SHORT = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9]){6}$")
 # Message passing stops when no message moves by more than this.
@@ -45,15 +50,63 @@ def luhn(digits: str) -> bool:
 def holds(kind: int, text: str) -> bool:
     """Whether a pattern's match is what it looks like."""
     if kind == 1:
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text.split("."))
+        parts = [p.lstrip("0") or "0" for p in text.split(".")]
+        return all(len(p) <= 3 and int(p) <= 255 for p in parts)
     digits = re.sub("[^0-9]", "", text)
     return kind == 0 or (10 <= len(digits) <= 15 if kind == 3 else 14 <= len(digits) <= 19 and luhn(digits))
 
 
+def name_start(text: str, lo: int, at: int, name: re.Pattern) -> int:
+    """Where the name that ends at ``at`` begins, ``lo`` at the earliest; ``at`` if there is none."""
+    run = name.match(text[lo:at][::-1])
+    return at - run.end() if run else at
+
+
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses from left to right; every character is read a bounded number of times."""
+    lo, at = 0, text.find("@")
+    while at >= 0:
+        start, host = name_start(text, lo, at, NAME), HOST.match(text, at + 1)
+        lo = at + 1
+        if start < at and host:
+            yield start, host.end()
+            lo = host.end()
+        at = text.find("@", lo)
+
+
 def base_spans(text: str) -> list[Span]:
     """Every match of the patterns that holds, by start and kind; kinds may overlap."""
-    kinds = [0] * ("@" in text) + ([1, 2, 3] if DIGIT.search(text) else [])
-    return sorted((m.start(), k, m.end()) for k in kinds for m in PATTERNS[k].finditer(text) if holds(k, m[0]))
+    found = [(start, 0, end) for start, end in addresses(text)]
+    if DIGIT.search(text):
+        found += [(m.start(), k, m.end()) for k, p in enumerate(PATTERNS, 1) for m in p.finditer(text) if holds(k, m[0])]
+    return sorted(found)
+
+
+def lookalikes(text: str) -> list[tuple[int, int]]:
+    """Everything written like a long number or an address, from left to right without overlaps."""
+    found: list[tuple[int, int]] = []
+    lo, number = 0, NUMBER.search(text)
+    at = text.find("@")
+    while at >= 0:
+        start = name_start(text, lo, at, LOOSE_NAME)
+        host = LOOSE_HOST.match(text, at + 1) if start < at else None
+        if number and number.start() <= (start if host else at):
+            found.append(number.span())
+            lo = number.end()
+            number = NUMBER.search(text, lo)
+            at = at if at >= lo else text.find("@", lo)
+            continue
+        lo = at + 1
+        if host:
+            found.append((start, host.end()))
+            lo = host.end()
+            if number and number.start() < lo:
+                number = NUMBER.search(text, lo)
+        at = text.find("@", lo)
+    while number:
+        found.append(number.span())
+        number = NUMBER.search(text, number.end())
+    return found
 
 
 def features(text: str) -> np.ndarray:
@@ -87,23 +140,28 @@ class Document:
 
 
 def candidates(text: str, base: list[Span]) -> Document | None:
-    found = [m for m in CANDIDATE.finditer(text)] if base or "@" in text or DIGIT.search(text) else []
+    found = lookalikes(text) if base or "@" in text or DIGIT.search(text) else []
     if not found:
         return None
     labels = np.full(len(found), -1)
-    for i, m in enumerate(found):
-        refuted = PATTERNS[1].fullmatch(m[0]) or (PATTERNS[2].fullmatch(m[0]) and len(re.sub("[^0-9]", "", m[0])) >= 14)
-        labels[i] = next((k for s, k, e in base if s < m.end() and m.start() < e), NONE if refuted else -1)
+    texts = [text[start:end] for start, end in found]
+    at = 0
+    for i, ((start, end), own) in enumerate(zip(found, texts)):
+        refuted = IP.fullmatch(own) or (CARD.fullmatch(own) and len(re.sub("[^0-9]", "", own)) >= 14)
+        while at < len(base) and base[at][2] <= start:
+            at += 1
+        near = takewhile(lambda b: b[0] < end, islice(base, at, None))
+        labels[i] = next((k for _, k, e in near if start < e), NONE if refuted else -1)
     last: dict[str, int] = {}
     skips = []
-    for i, m in enumerate(found):
-        key = likeness(m[0])
+    for i, own in enumerate(texts):
+        key = likeness(own)
         if key in last:
             skips.append((last[key], i))
         last[key] = i
     chain = [(i, i + 1) for i in range(len(found) - 1)]
     as_links = lambda x: np.array(x, dtype=np.int64).reshape(-1, 2)
-    return Document([m.span() for m in found], np.array([features(m[0]) for m in found]), labels, as_links(chain), as_links(skips))
+    return Document(found, np.array([features(own) for own in texts]), labels, as_links(chain), as_links(skips))
 
 
 @dataclass
