@@ -71,13 +71,22 @@ TOKEN = re.compile(
 ATTR = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 
+# Python turns no more than 4,300 digits into a number, and eight are already past the last character.
+_LONG_REF = re.compile(r"&#([0-9]{9,})")
+
+
+def decode(text: str) -> str:
+    """``text`` with its character references replaced, however many digits they have."""
+    return unescape(_LONG_REF.sub(lambda m: "&#" + (m[1].lstrip("0")[:8] or "0"), text))
+
+
 _ATTR_REF = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)")
 
 
 def _attr_ref(m: re.Match) -> str:
     ref = m.group(1)
     if ref.endswith(";") or ref.startswith("#"):
-        return unescape(m.group(0))
+        return decode(m.group(0))
     # HTML5 attribute rule: a reference without ';' is decoded only when it is a
     # whole legacy name not followed by '=' (letters and digits are in the name).
     following = m.string[m.end() : m.end() + 1]
@@ -133,7 +142,7 @@ class Document:
                     if pos < n and (html[pos].isalpha() or html[pos] in "/!?") and html.find(">", pos) < 0:
                         # End of file inside a tag: the unfinished tag is dropped.
                         return
-                data(unescape(text) if "&" in text else text)
+                data(decode(text) if "&" in text else text)
             elif tag is not None:
                 tag = tag.lower()
                 if end:
@@ -144,7 +153,7 @@ class Document:
                 raw = raw.lower()
                 self.handle_starttag(raw, _attrs(rattrs))
                 if rbody:
-                    data(unescape(rbody) if raw in RCDATA and "&" in rbody else rbody)
+                    data(decode(rbody) if raw in RCDATA and "&" in rbody else rbody)
                 self.handle_endtag(raw)
 
     # ----------------------------------------------------------------- tree

@@ -122,3 +122,10 @@ def test_attribute_references_follow_the_attribute_rule():
     a = doc.by_tag()["a"][0]
     assert doc.attrs[a]["href"] == "/s?a=1&param=2&copy=3&x/y© z∉"
     assert doc.text(a) == "t ¶m"
+
+
+def test_references_with_thousands_of_digits():
+    digits = "9" * 5000
+    page = Document(f'<title>&#{digits};</title><p title="&#{digits};">&#{digits};&#{"0" * 5000}65;</p>')
+    assert page.texts == ["\ufffd", "\ufffdA"]
+    assert page.attrs[page.tags.index("p")] == {"title": "\ufffd"}
