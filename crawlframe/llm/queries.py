@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.llm import benchmark_leaks, embeddings, html_text, language, licenses, line_dedup, personal_data, quality, simhash, tokens
+from crawlframe.llm import benchmark_leaks, embeddings, fill_in_middle, html_text, language, licenses, line_dedup, personal_data, quality, simhash, tokens
 from crawlframe.session import materialize
 from crawlframe.sources.tables import table_path
 
@@ -80,3 +80,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(docs, personal_data.fit_entities(docs))
     counts = [f"n_{kind}" for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(F.encode("base", "UTF-8"), 256).alias("base_sha256"), "spans")
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's cuts and form, with digests of the rearranged text and of the text rebuilt from it."""
+    made = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(read(spark, tables_dir, "documents")), into="restored")
+    digest = lambda column: F.sha2(F.col(column).cast("binary"), 256).alias(f"{column}_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output"), digest("restored"))
