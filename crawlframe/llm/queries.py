@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.llm import benchmark_leaks, embeddings, fill_in_middle, html_text, language, licenses, line_dedup, personal_data, quality, simhash, tokens
+from crawlframe.llm import benchmark_leaks, embeddings, fill_in_middle, html_text, language, licenses, line_dedup, line_quality, personal_data, quality, simhash, tokens
 from crawlframe.session import materialize
 from crawlframe.sources.tables import table_path
 
@@ -87,3 +87,10 @@ def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     made = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(read(spark, tables_dir, "documents")), into="restored")
     digest = lambda column: F.sha2(F.col(column).cast("binary"), 256).alias(f"{column}_sha256")
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output"), digest("restored"))
+
+
+def documents_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts and whether it stays, by fixed rules and by how many of its words are in content lines."""
+    docs = read(spark, tables_dir, "documents")
+    field = line_quality.fit_lines(docs, read(spark, tables_dir, "labels"), label_col="quality")
+    return line_quality.judge_texts(docs, field)
