@@ -64,3 +64,14 @@ def materialize(df):
     """
     work_dir(df.sparkSession, "checkpoint")
     return df.checkpoint(eager=True)
+
+
+def store(df):
+    """Cut lineage by writing ``df`` under the shared checkpoint folder and reading it back.
+
+    For loops: a checkpoint also hands on what Spark infers about its
+    columns, and after some turns planning that takes longer than the work.
+    """
+    path = work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
