@@ -1,5 +1,6 @@
 """Catalogue merges do not depend on batch order and are idempotent."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -62,3 +63,17 @@ def test_profile_catalogue_matches_direct_reduction(spark, scratch_dir):
         assert (g["rank"], g["views"], g["photo"], g["last_seen"], g["sightings"]) == (
             c["rank"], c["views"], c["photo"], key[0], counts[name]
         )
+
+
+def test_small_batch_writes_only_its_buckets(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "few")
+    made = lambda rows: spark.createDataFrame(rows, "fetch_id long, name string, fetched_at timestamp_ntz, size long")
+    merge = lambda rows: C.merge(spark, root, made(rows), "name", ["fetched_at"], ["size"], buckets=8)
+    day = lambda n: datetime.datetime(2026, 11, n)
+    assert merge([(i, f"n{i}", day(1), i) for i in range(100)]) == 1
+    assert merge([(200, "n5", day(2), 7), (201, "n5", day(1), 8)]) == 2
+    version, held = C.latest(spark, root)
+    assert version == 2 and sorted(held.values()) == [1] * 7 + [2]
+    assert merge([(200, "n5", day(2), 7), (3, "n3", day(1), 3)]) == 2  # nothing new
+    rows = {r["name"]: (r["fetches"], r["size"]) for r in C.read_catalogue(spark, root).collect()}
+    assert rows == {f"n{i}": (1, i) for i in range(100)} | {"n5": (3, 7)}
