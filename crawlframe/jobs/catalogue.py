@@ -86,6 +86,45 @@ def upsert_profile_catalogue(spark: SparkSession, tables_dir: str, site: SiteCon
     return profile_catalogue_rows(C.read_catalogue(spark, root))
 
 
+def sightings(fetches: DataFrame, site: SiteConfig = MEDIA_SITE, half_life: float = 7.0) -> DataFrame:
+    """One row per listing fetch and video on a complete card there, weighed within its day.
+
+    A later moment of the day weighs more: doubled after ``half_life`` days.
+    Whole days are applied when the scores are read, so weights stay small
+    and add up the same in any order.
+    """
+    cards = PR.complete(V.video_cards(fetches, site, keep=("page_id", "fetched_at")), V.VIDEO_CARD_FIELDS)
+    seen = cards.select(F.col("page_id").alias("fetch_id"), "fetched_at", U.video_key("url").alias("video_key")).where("video_key is not null").distinct()
+    days = F.unix_micros("fetched_at") / F.lit(86_400e6)
+    return seen.select(
+        "*", F.floor(days).alias("day"), F.concat_ws("\u0001", F.floor(days).cast("string"), "video_key").alias("cell"),
+        F.pow(F.lit(2.0), (days - F.floor(days)) / half_life).alias("weight"),
+    )
+
+
+def merge_sightings(spark: SparkSession, fetches: DataFrame, root: str, site: SiteConfig = MEDIA_SITE, half_life: float = 7.0) -> int:
+    """Merge listing fetches (``page_id, url, fetched_at, html``) into the table of sightings at ``root``, kept for one ``half_life``."""
+    return C.merge(spark, root, sightings(fetches, site, half_life), "cell", ["fetched_at"], ["video_key", "day"], sums=("weight",))
+
+
+def hot_scores(table: DataFrame, half_life: float = 7.0) -> DataFrame:
+    """Per video, its sightings by age: each counts half after every ``half_life`` days before the newest one."""
+    newest = table.agg(F.max(F.unix_micros("last_seen"))).first()[0] or 0
+    age = F.lit(newest / 86_400e6) - F.col("day")
+    aged = F.col("weight") * F.pow(F.lit(0.5), age / half_life)
+    return table.groupBy("video_key").agg(
+        F.sum(aged).alias("score"), F.sum("fetches").alias("sightings"), F.max("last_seen").alias("last_seen")
+    )
+
+
+def hot_videos(spark: SparkSession, tables_dir: str, half_life: float = 7.0, site: SiteConfig = MEDIA_SITE) -> DataFrame:
+    """How hot each video is: how often and how recently listings showed it."""
+    root = work_dir(spark, "hot-videos")
+    ok = crawled_pages(spark, tables_dir).where(S.is_success() & S.kind_is("videos", site=site)(F.col("url")))
+    merge_sightings(spark, S.distinct_fetches(ok.select("page_id", "url", "fetched_at", "html")), root, site, half_life)
+    return hot_scores(C.read_catalogue(spark, root), half_life)
+
+
 def keep_complete(spark: SparkSession, tables_dir: str, site: SiteConfig = MEDIA_SITE) -> DataFrame:
     """Profile and video cards with every field present."""
     crawled = crawled_pages(spark, tables_dir)
