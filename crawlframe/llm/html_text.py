@@ -31,13 +31,18 @@ BLOCKS = frozenset(
     "hgroup hr html li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements that never hold main text; a header inside an article holds its title.
-NEVER = (HEAD_CONTENT - {"link", "meta"}) | frozenset("aside button footer form head iframe menu nav noembed object select svg textarea".split())
+NEVER = (HEAD_CONTENT - {"link", "meta"}) | frozenset("aside button footer head iframe menu nav noembed object select svg textarea".split())
 ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.I,
 )
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A sentence in an article stays one when most of it is a link; lists of links are not main text.
+PROSE = HEADINGS | {"p", "blockquote"}
+# What a header holds when it belongs to the site and not to a text.
+SITE_PARTS = frozenset("a button form img input nav svg".split())
 # Threads of comments can be longer than the text they are about.
 THREAD = re.compile(r"(?:^|[\s_-])comments?(?:$|[\s_-])", re.I)
 
@@ -55,6 +60,7 @@ class Block:
     text: str
     linked: float
     article: int  # the article element around it, -1 outside
+    prose: bool = False  # a paragraph or heading
 
 
 def named(attrs: dict[str, str], pattern: re.Pattern) -> bool:
@@ -62,14 +68,16 @@ def named(attrs: dict[str, str], pattern: re.Pattern) -> bool:
 
 
 def asides(page: Document) -> set[int]:
-    """Elements that by their class, id or role hold no main text.
+    """Forms, and elements that by their class, id or role hold no main text.
 
-    Names of layouts hold the same words (``has-sidebar``), so an element
+    Names of layouts hold the same words (``has-sidebar``), and some sites put
+    the whole page into a form, so an element
     stays if it is or holds the main element or the longest article.  Where
     neither lies outside it, it also stays if it holds most of the page's text
     outside links and is no comment thread.
     """
     found = {i for i, attrs in enumerate(page.attrs) if attrs and page.tags[i] not in ("html", "body") and named(attrs, ASIDE)}
+    found |= {i for i, tag in enumerate(page.tags) if tag == "form"}
     if not found:
         return found
     sizes = [len(t.strip()) for t in page.texts]
@@ -91,6 +99,15 @@ def asides(page: Document) -> set[int]:
     return {i for i in found if not stays(i)}
 
 
+def is_title(page: Document, header: int) -> bool:
+    """Whether a header outside articles is the title of a text: a heading without links, below the page's own level."""
+    parent = header - 1
+    while parent >= 0 and page.end[parent] < header:
+        parent -= 1
+    inside = set(page.tags[header + 1 : page.end[header] + 1])
+    return parent >= 0 and page.tags[parent] not in ("html", "body") and bool(inside & HEADINGS) and not inside & SITE_PARTS
+
+
 def page_blocks(html: str) -> list[Block]:
     """The page's text blocks in order, without those in elements that never hold main text."""
     page = Document(html)
@@ -103,9 +120,10 @@ def page_blocks(html: str) -> list[Block]:
             continue
         if tag in BLOCKS:
             owner[lo:hi] = [i] * (hi - lo)
-        if i in aside or tag in NEVER or (tag == "header" and article[lo] < 0):
+        title = tag == "header" and article[lo] < 0 and is_title(page, i)
+        if i in aside or tag in NEVER or (tag == "header" and article[lo] < 0 and not title):
             hidden[lo:hi] = [True] * (hi - lo)
-        elif tag in ARTICLE:
+        elif tag in ARTICLE or title:
             article[lo:hi] = [i] * (hi - lo)
         elif tag == "a":
             linked[lo:hi] = [True] * (hi - lo)
@@ -122,7 +140,7 @@ def page_blocks(html: str) -> list[Block]:
             text = " ".join("".join((" " + page.texts[k]) if k in breaks else page.texts[k] for k in range(at, end)).split())
             if text:
                 in_links = sum(len(page.texts[k].strip()) for k in range(at, end) if linked[k])
-                blocks.append(Block(text, in_links / len(text), article[at]))
+                blocks.append(Block(text, in_links / len(text), article[at], page.tags[owner[at]] in PROSE))
         at = end
     return blocks
 
@@ -139,7 +157,7 @@ def first_pass(blocks: list[Block]) -> list[bool | None]:
     The stop words fit the page when its long blocks, taken together, hold
     enough of them.  Otherwise every long block with few links is main text.
     """
-    labels: list[bool | None] = [False if b.linked > MOST_LINKED else None for b in blocks]
+    labels: list[bool | None] = [False if b.linked > MOST_LINKED and not (b.prose and b.article >= 0) else None for b in blocks]
     long = [i for i, b in enumerate(blocks) if labels[i] is None and len(b.text) + 2 * len(DENSE.findall(b.text)) >= LEAST_CHARS]
     counts = [stop_words(blocks[i]) for i in long]
     fit = sum(n for n, _ in counts) >= LEAST_STOP_WORDS * sum(total for _, total in counts)
