@@ -1,9 +1,11 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
 Each tree halves the vectors again and again at the median of a random
-projection; vectors near a cut go to both sides.  Vectors are compared only
-with those that share a leaf in some tree, exactly and in double precision,
-and linked pairs are united into components.
+projection; vectors near a cut go to both sides.  A node whose vectors are
+about as close as linked ones is not cut any more, so dense groups stay
+together.  Vectors are compared only with those that share a leaf in some
+tree, exactly and in double precision, large leaves in pairs of blocks over
+many tasks, and linked pairs are united into components.
 """
 
 from __future__ import annotations
@@ -19,12 +21,18 @@ from crawlframe.session import materialize, ship_package
 
 # Rows of a leaf that are compared with the rest of it at a time.
 BLOCK_ROWS = 512
+# Rows of a leaf that one task holds, about; larger leaves are dealt out.
+TASK_ROWS = 4096
 
 
 class Forest:
-    """Trees fitted on a sample of unit vectors: per tree and level a direction, per node a cut and its margin."""
+    """Trees fitted on a sample of unit vectors: per tree and level a direction, per node a cut and its margin.
 
-    def __init__(self, sample: np.ndarray, trees: int, depth: int, spill: float, seed: int):
+    ``reach`` is the distance of vectors that are just linked, and so about
+    how far their projections are apart.  Cuts leave half of it on both sides.
+    """
+
+    def __init__(self, sample: np.ndarray, trees: int, depth: int, spill: float, reach: float, seed: int):
         rng = np.random.default_rng(seed)
         self.trees, self.depth = trees, depth
         self.directions = rng.standard_normal((trees, depth, sample.shape[1]))
@@ -36,10 +44,21 @@ class Forest:
                 at = sample @ self.directions[tree, level]
                 for n in range(2**level, 2 ** (level + 1)):
                     own = at[node == n]
-                    if len(own):
+                    if self.cuts[tree, n // 2] == np.inf or (len(own) and own.std() < reach):
+                        self.cuts[tree, n] = np.inf  # all go left, to the end
+                    elif len(own):
                         self.cuts[tree, n] = np.median(own)
-                        self.margins[tree, n] = np.quantile(np.abs(own - self.cuts[tree, n]), spill)
+                        self.margins[tree, n] = max(reach / 2, np.quantile(np.abs(own - self.cuts[tree, n]), spill))
                 node = 2 * node + (at >= self.cuts[tree, node])
+        _, leaves = self.leaves(sample)
+        self.names, counts = np.unique(leaves, return_counts=True)
+        self.shares = counts / max(1, len(sample))
+
+    def blocks(self, leaves: np.ndarray, total: int) -> np.ndarray:
+        """Into how many blocks each leaf is cut when ``total`` vectors are dealt to the trees."""
+        at = np.minimum(np.searchsorted(self.names, leaves), len(self.names) - 1)
+        known = self.names[at] == leaves
+        return np.where(known, np.ceil(self.shares[at] * total / TASK_ROWS), 1).astype(np.int64)
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``rows, leaves``: every leaf of every tree that each vector belongs to, in order of rows and leaves."""
@@ -68,8 +87,12 @@ def padded(vectors: list[list[float]], width: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def leaf_links(leaf: int, units: np.ndarray, lengths: np.ndarray, earlier: list[np.ndarray], least: float):
-    """``left, right`` row numbers of the leaf's pairs with cosine at least ``least`` that share no earlier leaf."""
+def leaf_links(leaf: int, units: np.ndarray, lengths: np.ndarray, blocks: np.ndarray, earlier: list[np.ndarray], least: float):
+    """``left, right`` row numbers of the leaf's pairs with cosine at least ``least`` that share no earlier leaf.
+
+    Of two blocks only the pairs between them are given, of a single one all.
+    """
+    across = blocks.min() != blocks.max()
     n = len(units)
     owner = np.repeat(np.arange(n), [len(x) for x in earlier])
     leaves = np.concatenate([*earlier, np.zeros(0, dtype=np.int64)])
@@ -82,6 +105,8 @@ def leaf_links(leaf: int, units: np.ndarray, lengths: np.ndarray, earlier: list[
         left, right = np.nonzero(units[at : at + BLOCK_ROWS] @ units[at:].T >= least)
         left, right = left + at, right + at
         keep = (left < right) & (lengths[left] == lengths[right])
+        if across:
+            keep &= blocks[left] != blocks[right]
         left, right = left[keep], right[keep]
         new = np.ones(len(left), dtype=bool)
         for k in range(int(counts[left].max()) if len(left) and len(known) else 0):
@@ -135,9 +160,9 @@ def similar_vectors(
     chosen = classes_named.select("class_id").orderBy(F.xxhash64("class_id"), "class_id").limit(sample_rows)
     sample = classes_named.join(chosen, "class_id", "left_semi").orderBy("class_id").select("vector").toArrow()
     depth = max(0, int(np.ceil(np.log2(min(total / leaf_rows, max(1, sample.num_rows / 16))))))
-    forest = spark.sparkContext.broadcast(Forest(padded(sample.column(0).to_pylist(), width), trees, depth, spill, seed))
+    forest = spark.sparkContext.broadcast(Forest(padded(sample.column(0).to_pylist(), width), trees, depth, spill, float(np.sqrt(2 - 2 * least_cosine)), seed))
 
-    routed_ddl = "leaf long, class_id long, copies long, vector array<double>, leaves array<long>"
+    routed_ddl = "leaf long, first long, second long, block long, class_id long, copies long, vector array<double>, leaves array<long>"
     routed_fields = arrow_schema(routed_ddl)
 
     def route(batches):
@@ -146,8 +171,14 @@ def similar_vectors(
             at, leaves = forest.value.leaves(padded(data.column(2).to_pylist(), width))
             starts = np.searchsorted(at, np.arange(data.num_rows + 1))
             lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(leaves, pa.int64()))
+            # A row meets every block of its leaf, its own one included.
+            blocks = forest.value.blocks(leaves, total)
+            own = (data.column(0).to_numpy()[at] * 0x9E3779B1 >> 16) % blocks
+            meets = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+            at, leaves, own = (np.repeat(x, blocks) for x in (at, leaves, own))
             taken = pa.array(at)
-            columns = [pa.array(leaves, pa.int64()), *[c.take(taken) for c in data.columns], lists.take(taken)]
+            places = [pa.array(x, pa.int64()) for x in (leaves, np.minimum(own, meets), np.maximum(own, meets), own)]
+            columns = [*places, *[c.take(taken) for c in data.columns], lists.take(taken)]
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, routed_fields)], schema=routed_fields)
 
     met_ddl = "class_id long, links long, near_id long"
@@ -160,14 +191,15 @@ def similar_vectors(
         earlier = [np.asarray(x, dtype=np.int64) for x in table.column("leaves").to_pylist()]
         lengths = np.array([len(x) for x in found])
         links, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-        for left, right in leaf_links(table.column("leaf")[0].as_py(), padded(found, width), lengths, earlier, least_cosine):
+        blocks = table.column("block").to_numpy()
+        for left, right in leaf_links(table.column("leaf")[0].as_py(), padded(found, width), lengths, blocks, earlier, least_cosine):
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             root = united(root, left, right)
         some = links > 0
         return pa.Table.from_arrays([pa.array(x[some], pa.int64()) for x in (ids, links, ids[root])], schema=met_fields)
 
-    met = materialize(classes_named.mapInArrow(route, routed_ddl).groupBy("leaf").applyInArrow(compare, met_ddl))
+    met = materialize(classes_named.mapInArrow(route, routed_ddl).groupBy("leaf", "first", "second").applyInArrow(compare, met_ddl))
     counts = met.groupBy("class_id").agg(F.sum("links").alias("links"))
     found = connected_components(met.select(F.col("class_id").alias("a"), F.col("near_id").alias("b")))
     named = (
