@@ -24,14 +24,10 @@ from crawlframe.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
-# Words longer than this are described by their two ends.
-LONGEST_WORD = 40
 
 
 def word_features(word: str) -> set[str]:
     """Lexicon entry, affixes of up to three characters and trigrams."""
-    if len(word) > LONGEST_WORD:
-        word = word[: LONGEST_WORD // 2] + word[-LONGEST_WORD // 2 :]
     marked = f"^{word}$"
     grams = {marked[i : i + 3] for i in range(len(marked) - 2)}
     return grams | {"=" + word, "<" + word[:1], "<" + word[:2], ">" + word[-1:], ">" + word[-2:], ">" + word[-3:]}
@@ -114,14 +110,12 @@ def fit_languages(
     text_col: str = "text",
     lang_col: str = "lang",
     per_language: int = 100,
-    words_per_text: int = 400,
     rounds: int = 60,
     seed: int = 5,
 ) -> LanguageModel | None:
     """Learn from at most ``per_language`` documents of each language (a bounded sample); None without any.
 
-    Up to ``words_per_text`` words of each, in pieces spread evenly over the
-    whole text, are mixed across languages, so the transitions are learned from text that switches.
+    Pieces of their whole texts are mixed across languages, so the transitions are learned from text that switches.
     """
     sample = labelled_sample(docs, text_col, lang_col, per_language)
     languages = sorted({lang for _, lang in sample})
@@ -129,9 +123,7 @@ def fit_languages(
     pieces = []
     for text, lang in sample:
         words = WORD.findall(text.lower())
-        last = max(0, len(words) - 1) // 25
-        cuts = np.unique(np.linspace(0, last, min(last + 1, max(1, words_per_text // 25))).astype(int)) * 25 if words else []
-        pieces += [(words[c : c + 25], languages.index(lang)) for c in cuts]
+        pieces += [(words[c : c + 25], languages.index(lang)) for c in range(0, len(words), 25)]
     if not pieces:
         return None
     pieces = [pieces[i] for i in rng.permutation(len(pieces))]
