@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.operators.elements import Selection, select_elements
-from crawlframe.operators.profiles import profile_card_selection
+from crawlframe.operators.dom import Match
+from crawlframe.operators.elements import Field, Selection, select_elements
 from crawlframe.plans import requests as RQ
 from crawlframe.session import work_dir
 from crawlframe.site import MEDIA_SITE, SiteConfig
@@ -78,21 +78,21 @@ def write_fetch_list(spark: SparkSession, tables_dir: str, path: str, site: Site
     export_fetch_list(spark, tables_dir, site).select("url").write.mode("errorifexists").text(path)
 
 
-def select_elements_job(
-    spark: SparkSession, tables_dir: str, selection: Selection | None = None, site: SiteConfig = MEDIA_SITE
-) -> DataFrame:
+LIST_ITEMS = Selection(
+    item=(Match("li"),),
+    fields=(
+        ("item", Field((), ("text", "@class"))), ("links", Field((Match("a"),), ("text", "@href", "@title"))), ("images", Field((Match("img"),), ("@src", "@data-thumb"))),
+    ),
+)
+
+
+def select_elements_job(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Generic element selection over the current pages.
 
     ``selection`` gives the scope, item and field specification; by default
-    it is the profile-card layout applied to the directory pages.
+    it is every list item with its text, links and images.
     """
-    crawled = crawled_pages(spark, tables_dir)
-    if selection is None:
-        pages = S.current_pages(crawled, S.is_directory_url(site))
-        selection = profile_card_selection(site)
-    else:
-        pages = S.current_pages(crawled)
-    return select_elements(pages, selection, keep=("url",))
+    return select_elements(S.current_pages(crawled_pages(spark, tables_dir)), selection or LIST_ITEMS, keep=("url",))
 
 
 def write_records_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet", site: SiteConfig = MEDIA_SITE) -> DataFrame:

@@ -56,7 +56,7 @@ def first_profiles(crawled: DataFrame, quantity: int, start: int, site: SiteConf
 
 
 def list_profiles(
-    spark: SparkSession, tables_dir: str, quantity: int = 60, page: int = 2, site: SiteConfig = MEDIA_SITE
+    spark: SparkSession, tables_dir: str, quantity: int = 60, page: int = 1, site: SiteConfig = MEDIA_SITE
 ) -> DataFrame:
     """First ``quantity`` complete cards of the directory from page ``page`` on."""
     quantity, page = max(quantity, 1), max(page, 1)

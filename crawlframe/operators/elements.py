@@ -12,8 +12,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.functions import udtf
 
 from crawlframe.operators.dom import Document, follow
 from crawlframe.session import ship_package
@@ -152,3 +153,22 @@ def select_elements(
 
     ship_package(pages.sparkSession)
     return src.mapInArrow(run, out_schema)
+
+
+def register_elements_function(spark: SparkSession, name: str, selection: Selection, pos_col: str = "pos") -> None:
+    """Make a selection usable in SQL, as a table function of the html text.
+
+    For example ``SELECT url, e.* FROM pages, LATERAL cards(html) e`` after
+    registering ``cards``.  Its columns are ``pos`` and the selection's fields;
+    a NULL text gives no row.
+    """
+    ship_package(spark)
+    names = [n for n, _ in selection.fields]
+
+    class Elements:
+        def eval(self, html: str):
+            for pos, item in enumerate(extract_items(html, selection) if html is not None else ()):
+                yield (pos, *[item[n] for n in names])
+
+    schema = T.StructType([T.StructField(pos_col, T.IntegerType()), *[T.StructField(n, field_type(f)) for n, f in selection.fields]])
+    spark.udtf.register(name, udtf(Elements, returnType=schema, useArrow=True))
