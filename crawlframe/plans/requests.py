@@ -154,7 +154,10 @@ def expand_pages(requests: DataFrame, n_pages: int = 3, site: SiteConfig = MEDIA
 
 
 def profile_video_requests_of(refs: DataFrame, site: SiteConfig = MEDIA_SITE) -> DataFrame:
-    """Validated profile look-ups: ``ref_id, name, type, url, error``."""
+    """Validated profile look-ups: ``ref_id, name, type, url, error``.
+
+    ``type`` is in lower case, and performer where none was given, also on rows with an error.
+    """
     df = refs.dropDuplicates(["ref_id"])
     t = F.coalesce(F.lower(F.col("type")), F.lit(site.profile_types[0]))
     error = (
@@ -165,7 +168,7 @@ def profile_video_requests_of(refs: DataFrame, site: SiteConfig = MEDIA_SITE) ->
     return df.select(
         "ref_id",
         "name",
-        F.when(error.isNull(), t).otherwise(F.col("type")).alias("type"),
+        t.alias("type"),
         F.when(error.isNull(), url).alias("url"),
         error.alias("error"),
     )
