@@ -4,6 +4,7 @@ import datetime
 import random
 
 from crawlframe.jobs import search_index as X
+from crawlframe.session import materialize
 
 VIDEOS = (
     "video_key string, title string, accurate_views long, duration_s long, upload_date date, production string, tags array<string>, "
@@ -58,3 +59,25 @@ def test_only_matching_partitions_are_read(spark, scratch_dir):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(part" in plan or "PartitionFilters: [part" in plan
     assert len(rows.inputFiles()) >= 1 and rows.select("part").distinct().count() <= 1
+
+
+def test_matches_are_counted_without_storing_them(spark, scratch_dir, monkeypatch):
+    # Every search finds every video, and pages of results begin and end inside blocks.
+    title = " ".join(f"w{i}" for i in range(60))
+    videos = [(f"v{i:03}", title, i, None, None, None, None, [], "u", None) for i in range(200)]
+    requests = [(i, f"w{i}", None, "mv", 1 + i % 3, 70) for i in range(60)]
+    stored = []
+
+    def counted(rows):
+        rows = materialize(rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(X, "materialize", counted)
+    monkeypatch.setattr(X, "BLOCK", 16, raising=False)
+    monkeypatch.setattr(X, "GROUP_SEARCHES", 7, raising=False)
+    X.write_search_index(spark.createDataFrame(videos, VIDEOS), f"{scratch_dir}/index")
+    asked = spark.createDataFrame(requests, "request_id long, search string, facet string, sort_code string, page int, quantity int")
+    got = sorted(tuple(r) for r in X.answer_requests(spark, f"{scratch_dir}/index", asked).collect())
+    assert got == sorted(row for r in requests for row in plainly(videos, r))
+    assert max(stored) < len(videos) * len(requests) / 10
