@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.llm import benchmark_leaks, language, line_dedup, simhash, tokens
 from crawlframe.llm.queries import read
-from crawlframe.session import work_dir
+from crawlframe.session import store, work_dir
 
 
 def set_aside(docs: DataFrame, used: list[str]) -> DataFrame:
@@ -43,8 +43,9 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = benchmark_leaks.find_leaks(docs, read(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    # Stored first: the few ids found are then joined without shuffling or sorting the texts beside the search.
+    leaks = store(benchmark_leaks.find_leaks(docs, read(spark, tables_dir, "benchmark")).select("doc_id").distinct())
+    return docs.join(leaks, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -53,3 +53,12 @@ def test_stages_take_an_empty_table(spark, scratch_dir):
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch_dir).collect() == []
+
+
+def test_leaks_are_found_before_documents_are_joined(spark, scratch_dir):
+    spark.createDataFrame([(1, LEAK)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    spark.createDataFrame([(1, LEAK), (2, "something else"), (None, LEAK)], "doc_id long, text string").write.parquet(f"{scratch_dir}/docs")
+    kept = corpus_pipeline.drop_leaked_benchmarks(spark, spark.read.parquet(f"{scratch_dir}/docs"), scratch_dir)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "SortMergeJoin" not in plan
+    assert sorted(r["text"] for r in kept.collect()) == [LEAK, "something else"]
