@@ -51,7 +51,8 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every remaining document's token ids with the text decoded from them."""
     model = tokens.default_model()
-    return tokens.decode_tokens(tokens.encode_texts(docs, model), model)
+    # Stored between the two steps: run as one, each task would hold two Python workers with their texts at once.
+    return tokens.decode_tokens(store(tokens.encode_texts(docs, model)), model)
 
 
 STAGES = [

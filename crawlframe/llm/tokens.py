@@ -246,7 +246,10 @@ def piece_texts(model: bytes) -> pa.Array:
 
 def joined_texts(tokens: pa.ListArray, pieces: pa.Array) -> pa.Array:
     """The text of every token list, without the space put before it; bytes that are no UTF-8 become U+FFFD."""
-    found = pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, pieces.take(tokens.values)), b"")
+    # A slice of a batch still refers to the values of the whole batch; only its own are looked up.
+    start, end = tokens.offsets[0].as_py(), tokens.offsets[-1].as_py()
+    own = pieces.take(tokens.values.slice(start, end - start))
+    found = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(tokens.offsets, start), own), b"")
     try:
         texts = found.cast(pa.string())
     except pa.ArrowInvalid:

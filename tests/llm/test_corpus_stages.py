@@ -62,3 +62,10 @@ def test_leaks_are_found_before_documents_are_joined(spark, scratch_dir):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" not in plan and "SortMergeJoin" not in plan
     assert sorted(r["text"] for r in kept.collect()) == [LEAK, "something else"]
+
+
+def test_token_tasks_hold_one_python_worker(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "a short text"), (2, "a longer text " * 900), (3, None)], "doc_id long, text string")
+    made = corpus_pipeline.encode(spark, docs, scratch_dir)
+    assert made._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r["doc_id"]: r["text"] for r in made.collect()} == {1: "a short text", 2: "a longer text " * 900, 3: None}
